@@ -9,10 +9,14 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart import session as sessions
 from eventmart.operators import approx, breakdowns, ingest, model, reports
+from eventmart.plans import incremental, staging, warehouse
+from eventmart.sources import raw_json, synthetic
 from eventmart.sources.tables import SourceTables
 
 
@@ -210,3 +214,101 @@ def approx_events_per_user_percentiles(spark: SparkSession, folder: str) -> Data
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct users with any event."""
     return approx.approx_active_users(_fact(spark, folder))
+
+
+# ---- writing jobs -------------------------------------------------------------
+
+
+def _stage_to(spark: SparkSession, folder: str) -> str:
+    """Stage the folder's raw records into a fresh staging data set; returns its path."""
+    path = sessions.scratch_path(spark, "staging")
+    staging.stage_events(_tables(spark, folder).raw_events(), path)
+    return path
+
+
+def _star_from(spark: SparkSession, folder: str) -> str:
+    star_dir = sessions.scratch_path(spark, "star")
+    warehouse.build_star_schema(staging.read_staging(spark, _stage_to(spark, folder)), star_dir)
+    return star_dir
+
+
+def _published(spark: SparkSession, folder: str) -> str:
+    database = "eventmart_" + uuid.uuid4().hex[:12]
+    warehouse.load_warehouse(
+        spark, _star_from(spark, folder), database, location=sessions.scratch_path(spark, "catalog")
+    )
+    return database
+
+
+def stage_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and stage all raw records; returns the staging data set written."""
+    return staging.read_staging(spark, _stage_to(spark, folder))
+
+
+def stage_events_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage without failing; returns the records set aside, with the reason."""
+    staged_path = sessions.scratch_path(spark, "staging")
+    quarantine_path = sessions.scratch_path(spark, "quarantine")
+    staging.stage_events_with_quarantine(_tables(spark, folder).raw_events(), staged_path, quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
+def stage_events_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage every listed batch not staged before, in landing order; returns the staging data set."""
+    t = _tables(spark, folder)
+    path = sessions.scratch_path(spark, "staging-incremental")
+    staging.stage_new_batches(t.raw_events(), t.raw_batches(), path)
+    return staging.read_staging(spark, path)
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage, then write the fact table and user dimensions; returns the fact table written."""
+    return warehouse.read_star_table(spark, _star_from(spark, folder), "fact_events")
+
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage, model and publish the star schema in a fresh database; returns its tables and sizes."""
+    return warehouse.list_tables(spark, _published(spark, folder))
+
+
+def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the warehouse, then recompute the five reports and headline figures; returns their sizes."""
+    return warehouse.refresh_reports(spark, _published(spark, folder)).sizes()
+
+
+def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Load facts into a day-partitioned table batch by batch, then in full; returns rows per day."""
+    t = _tables(spark, folder)
+    staged = staging.read_staging(spark, _stage_to(spark, folder))
+    fact = model.fact_events(staged, "batch")
+    path = sessions.scratch_path(spark, "fact-by-day")
+    incremental.reload_fact_days_by_batch(fact, t.raw_batches(), path)
+    warehouse.write_fact_partitions(model.fact_events(staged), path)
+    return warehouse.partition_sizes(spark, path)
+
+
+def upsert_fact_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge staged batches into a fact table keyed by event id; returns the merged table."""
+    t = _tables(spark, folder)
+    staged = staging.read_staging(spark, _stage_to(spark, folder))
+    fact = model.fact_events(staged, "batch")
+    target = sessions.scratch_path(spark, "fact-merged")
+    incremental.merge_fact_batches(fact, t.raw_batches(), target)
+    return incremental.read_merged_facts(spark, target)
+
+
+def land_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every batch as a JSON file in its listed layout; returns records per file."""
+    t = _tables(spark, folder)
+    return raw_json.land_raw_batches(
+        t.raw_events(),
+        t.raw_batches(),
+        sessions.scratch_path(spark, "landing"),
+        sessions.scratch_path(spark, "landing-summary"),
+    )
+
+
+def synthetic_events(spark: SparkSession, folder: str) -> DataFrame:
+    """As many seeded synthetic events as the landed feed holds, with regions from the code lookup."""
+    t = _tables(spark, folder)
+    return synthetic.synthetic_events(spark, t.country_codes(), num_events=t.raw_events().count(), seed=42)

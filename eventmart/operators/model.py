@@ -18,8 +18,12 @@ from eventmart.functions.time import date_key
 from eventmart.operators.ingest import STAGED_EVENTS_SQL
 
 
-def fact_events(staged: DataFrame) -> DataFrame:
-    """One fact row per staged event, copies kept."""
+def fact_events(staged: DataFrame, *carry: str) -> DataFrame:
+    """One fact row per staged event, copies kept.
+
+    Columns named in ``carry`` (such as ``batch``) are kept after the fact
+    columns, for loaders that need to know where a row came from.
+    """
     return staged.select(
         "event_id",
         "user_id",
@@ -27,6 +31,7 @@ def fact_events(staged: DataFrame) -> DataFrame:
         "content_id",
         F.col("timestamp").alias("event_time"),
         date_key(F.col("timestamp")).alias("date_key"),
+        *carry,
     )
 
 
