@@ -1,39 +1,54 @@
 """Approximate distinct counts and quantiles for very large event volumes.
 
-Sketches keep per-group state small and mergeable, so these figures cost one
-pass with map-side partial aggregation however many events a group holds.
+Distinct users are counted with HyperLogLog sketches (``hll_sketch_agg``):
+per-group state is a few kilobytes whatever the group's size, partial
+sketches are merged after the shuffle, and sketches can be stored and merged
+again later (for example daily sketches into a monthly figure).  Quantiles
+use Spark's ``percentile_approx`` summary, which returns observed values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.time import calendar_date
 
-# Relative standard deviations of the HyperLogLog++ sketches; the error
-# budget of each figure is several standard deviations wide.
-DAILY_USERS_RSD = 0.01
-REGION_USERS_RSD = 0.01
-ACTIVE_USERS_RSD = 0.004
-# Rank accuracy of the quantile sketch: rank error at most 1 / accuracy.
+# log2 of the number of sketch buckets; relative standard error is about
+# 1.04 / sqrt(2 ** lg_k): 0.8% at 14, 0.4% at 16.  Each error budget below
+# is several standard errors wide.
+DAILY_USERS_LG_K = 14
+REGION_USERS_LG_K = 14
+ACTIVE_USERS_LG_K = 16
+# Rank accuracy of the quantile summary: rank error at most 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_daily_active_users(fact: DataFrame, rsd: float = DAILY_USERS_RSD) -> DataFrame:
+def distinct_estimate(column: str, lg_k: int) -> Column:
+    """Estimated number of distinct non-null values of ``column``; 0 for none.
+
+    The sketch ignores empty strings, but an empty id is a value like any
+    other, so every value is prefixed with one character before hashing (a
+    one-to-one change that keeps distinct values distinct).
+    """
+    keyed = F.concat(F.lit("#"), F.col(column))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_k)), F.lit(0)).cast("bigint")
+
+
+def approx_daily_active_users(fact: DataFrame, lg_k: int = DAILY_USERS_LG_K) -> DataFrame:
     """Estimated distinct users per calendar day."""
     return (
         fact.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
         .groupBy(calendar_date(F.col("event_time")).alias("date"))
-        .agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+        .agg(distinct_estimate("user_id", lg_k).alias("users"))
         .orderBy("date")
     )
 
 
-def approx_distinct_users_by_region(staged: DataFrame, rsd: float = REGION_USERS_RSD) -> DataFrame:
+def approx_distinct_users_by_region(staged: DataFrame, lg_k: int = REGION_USERS_LG_K) -> DataFrame:
     """Estimated distinct users per region recorded on the event."""
     return staged.groupBy(F.col("metadata.region").alias("region")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users")
+        distinct_estimate("user_id", lg_k).alias("users")
     )
 
 
@@ -48,6 +63,6 @@ def approx_events_per_user_percentiles(fact: DataFrame, accuracy: int = PERCENTI
     )
 
 
-def approx_active_users(fact: DataFrame, rsd: float = ACTIVE_USERS_RSD) -> DataFrame:
+def approx_active_users(fact: DataFrame, lg_k: int = ACTIVE_USERS_LG_K) -> DataFrame:
     """Estimated number of distinct users with any event."""
-    return fact.agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+    return fact.agg(distinct_estimate("user_id", lg_k).alias("users"))
