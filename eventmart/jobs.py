@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart import session as sessions
@@ -90,10 +91,23 @@ def events_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return reports.events_by_type(_fact(spark, folder))
 
 
+def _cube(spark: SparkSession, folder: str, keys: tuple[str, ...] = reports.CUBE_KEYS) -> DataFrame:
+    """Event counts per user and ``keys``: one pass serves the user-join reports."""
+    return reports.activity_cube(_staged(spark, folder), keys)
+
+
+def _shared_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The count table kept on the executors, for jobs that read it several times.
+
+    Without it each branch would be optimized on its own and rescan the
+    events; the table is far smaller than the events it summarizes.
+    """
+    return _cube(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def activity_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per region through the user join, largest first."""
-    staged = _staged(spark, folder)
-    return reports.activity_by_region(model.fact_events(staged), model.dim_users(staged))
+    return reports.activity_by_region_from_cube(_cube(spark, folder, ("region",)))
 
 
 def region_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,14 +122,12 @@ def daily_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per platform through the user-platform join, largest first."""
-    staged = _staged(spark, folder)
-    return reports.events_by_platform(model.fact_events(staged), model.dim_user_platforms(staged))
+    return reports.events_by_platform_from_cube(_cube(spark, folder, ("region", "platform")))
 
 
 def user_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per (user, region, platform) through the user-platform join."""
-    staged = _staged(spark, folder)
-    return reports.user_activity(model.fact_events(staged), model.dim_user_platforms(staged))
+    return reports.user_activity_from_cube(_cube(spark, folder, ("region", "platform")))
 
 
 def top_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,13 +157,7 @@ def top_platform(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The four headline figures in one row."""
-    staged = _staged(spark, folder)
-    fact = model.fact_events(staged)
-    return reports.kpi_summary(
-        reports.events_by_type(fact),
-        reports.activity_by_region(fact, model.dim_users(staged)),
-        reports.events_by_platform(fact, model.dim_user_platforms(staged)),
-    )
+    return reports.kpi_summary_from_cube(_shared_cube(spark, folder))
 
 
 # ---- event-level breakdowns -------------------------------------------------

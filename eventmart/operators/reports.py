@@ -10,7 +10,7 @@ event and region, and a very active user costs one row, not millions.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.labels import headline_label
@@ -171,6 +171,85 @@ def kpi_summary(by_type: DataFrame, activity: DataFrame, by_platform: DataFrame)
     )
 
 
+# ---- the same reports from one aggregated count table --------------------------
+#
+# When facts and dimensions both come from the same staged events, one pass
+# over the events can produce everything the user-join reports need: the
+# number of events per (user, region, platform, event type).  The dimensions
+# are its distinct projections and a user's event count is the sum of its
+# rows, so the reports below equal their fact-and-dimension forms while the
+# events are read and shuffled once.  The table is also the state of the live
+# (streaming) versions of these reports.
+
+
+CUBE_KEYS = ("region", "platform", "event_type")
+_CUBE_COLUMNS = {"region": "metadata.region", "platform": "metadata.device", "event_type": "event_type"}
+
+
+def activity_cube(staged: DataFrame, keys: tuple[str, ...] = CUBE_KEYS) -> DataFrame:
+    """Events per user and ``keys`` (by default region, platform and event type).
+
+    A report that needs fewer keys asks for fewer, so its first shuffle
+    carries fewer groups.
+    """
+    return staged.groupBy("user_id", *[F.col(_CUBE_COLUMNS[k]).alias(k) for k in keys]).agg(
+        F.count("event_id").alias("events")
+    )
+
+
+def _cube_users(cube: DataFrame) -> DataFrame:
+    return cube.where(F.col("user_id").isNotNull())
+
+
+def _with_user_total(cube: DataFrame, *keys: str) -> DataFrame:
+    """Distinct (user, *keys) rows of the cube, each with the user's total event count.
+
+    The total is a window sum over the user's rows, so the whole report is
+    one chain of aggregations with no join; a very active user's window holds
+    one row per distinct key, not one per event.
+    """
+    rows = _cube_users(cube).groupBy("user_id", *keys).agg(F.sum("events").alias("_e"))
+    return rows.withColumn("_n", F.sum("_e").over(Window.partitionBy("user_id")))
+
+
+def events_by_type_from_cube(cube: DataFrame) -> DataFrame:
+    return (
+        cube.groupBy("event_type")
+        .agg(F.sum("events").cast("bigint").alias("count"))
+        .orderBy(F.desc("count"), F.asc_nulls_last("event_type"))
+    )
+
+
+def activity_by_region_from_cube(cube: DataFrame) -> DataFrame:
+    return (
+        _with_user_total(cube, "region")
+        .groupBy("region")
+        .agg(F.sum("_n").cast("bigint").alias("activity"))
+        .orderBy(F.desc("activity"), F.asc_nulls_last("region"))
+    )
+
+
+def events_by_platform_from_cube(cube: DataFrame) -> DataFrame:
+    return (
+        _with_user_total(cube, "region", "platform")
+        .groupBy("platform")
+        .agg(F.sum("_n").cast("bigint").alias("events"))
+        .orderBy(F.desc("events"), F.asc_nulls_last("platform"))
+    )
+
+
+def user_activity_from_cube(cube: DataFrame) -> DataFrame:
+    return _with_user_total(cube, "region", "platform").select(
+        "user_id", "region", "platform", F.col("_n").cast("bigint").alias("events")
+    )
+
+
+def kpi_summary_from_cube(cube: DataFrame) -> DataFrame:
+    return kpi_summary(
+        events_by_type_from_cube(cube), activity_by_region_from_cube(cube), events_by_platform_from_cube(cube)
+    )
+
+
 # ---- reference SQL (DuckDB) over the raw tables, used to test the above ----
 
 _WITH_STAR = (

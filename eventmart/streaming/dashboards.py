@@ -68,43 +68,11 @@ def windowed_daily_counts(raw_stream: DataFrame, delay: str = WATERMARK_DELAY) -
 
 def activity_cube(raw_stream: DataFrame) -> DataFrame:
     """Running count of staged events per (user, region, platform, event type)."""
-    return (
-        _staged(raw_stream)
-        .groupBy(
-            "user_id",
-            F.col("metadata.region").alias("region"),
-            F.col("metadata.device").alias("platform"),
-            "event_type",
-        )
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
-
+    return reports.activity_cube(_staged(raw_stream))
 
-def _per_user(cube: DataFrame) -> DataFrame:
-    return cube.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum("events").alias("_n"))
 
-
-def activity_by_region_from_cube(cube: DataFrame) -> DataFrame:
-    """Regional activity through the user join, from the count cube."""
-    users = cube.where(F.col("user_id").isNotNull()).select("user_id", "region").distinct()
-    return (
-        users.join(_per_user(cube), "user_id")
-        .groupBy("region")
-        .agg(F.sum("_n").cast("bigint").alias("activity"))
-        .orderBy(F.desc("activity"), F.asc_nulls_last("region"))
-    )
-
-
-def kpi_summary_from_cube(cube: DataFrame) -> DataFrame:
-    """The four headline figures, from the count cube."""
-    by_type = cube.groupBy("event_type").agg(F.sum("events").cast("bigint").alias("count"))
-    platforms = cube.where(F.col("user_id").isNotNull()).select("user_id", "platform").distinct()
-    by_platform = (
-        platforms.join(_per_user(cube), "user_id")
-        .groupBy("platform")
-        .agg(F.sum("_n").cast("bigint").alias("events"))
-    )
-    return reports.kpi_summary(by_type, activity_by_region_from_cube(cube), by_platform)
+activity_by_region_from_cube = reports.activity_by_region_from_cube
+kpi_summary_from_cube = reports.kpi_summary_from_cube
 
 
 def _snapshot_writer(target: str, finish: Callable[[DataFrame], DataFrame] | None):
