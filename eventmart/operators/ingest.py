@@ -36,16 +36,21 @@ def _unparsable_message(event_id: Column, text: Column) -> Column:
     )
 
 
-def stage(raw: DataFrame) -> DataFrame:
+def stage(raw: DataFrame, guard: bool = True) -> DataFrame:
     """Staged events: records with an id, with event times parsed.
 
-    The time check is a filter, so it runs even when a later step never reads
-    the time column; a bad time on a kept record raises an error from the
-    task that meets it, failing the job.
+    With ``guard`` the time check is a filter, so it runs even when a later
+    step never reads the time column; a bad time on a kept record raises an
+    error from the task that meets it, failing the job.  Catalyst may move
+    that filter below later joins and filters, so callers that stage a
+    subset of records they have already validated pass ``guard=False``.
     """
     event_id = F.col("event_id")
     text = F.col("timestamp")
     kept = raw.where(event_id.isNotNull())
+    if not guard:
+        columns = [parse_event_time(text).alias("timestamp") if c == "timestamp" else F.col(c) for c in STAGED_COLUMNS]
+        return kept.select(*columns)
     checked = kept.where(
         F.when(
             event_id.isNotNull() & is_unparsable_time(text),
