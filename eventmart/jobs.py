@@ -317,4 +317,12 @@ def land_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
 def synthetic_events(spark: SparkSession, folder: str) -> DataFrame:
     """As many seeded synthetic events as the landed feed holds, with regions from the code lookup."""
     t = _tables(spark, folder)
-    return synthetic.synthetic_events(spark, t.country_codes(), num_events=t.raw_events().count(), seed=42)
+    return synthetic.synthetic_events(
+        spark,
+        t.country_codes(),
+        num_events=t.raw_events().count(),
+        num_users=50,
+        max_age_days=30,
+        seed=42,
+        as_of=synthetic.DEFAULT_AS_OF,
+    )

@@ -99,3 +99,30 @@ def synthetic_events(
         "timestamp",
         F.struct(F.col("_device").alias("device"), F.col("code").alias("region")).alias("metadata"),
     )
+
+
+# ---- reference SQL (DuckDB), used to test the above ----
+# The registered job's parameters: seed 42, 50 users, 0-30 days before
+# 2026-06-01 12:00:00, as many events as raw_events has rows.
+
+SYNTHETIC_EVENTS_SQL = """
+WITH ids AS (SELECT row_number() OVER () - 1 AS id FROM raw_events),
+codes AS (SELECT code, row_number() OVER (ORDER BY code) - 1 AS idx
+          FROM (SELECT DISTINCT code FROM country_codes WHERE code IS NOT NULL)),
+draws AS (
+  SELECT id,
+         md5('42:event:' || id) AS ev,
+         ('0x' || substr(md5('42:user:' || id), 1, 8))::BIGINT % 50 AS user_index,
+         ('0x' || substr(md5('42:type:' || id), 1, 8))::BIGINT % 5 AS type_index,
+         ('0x' || substr(md5('42:age:' || id), 1, 8))::BIGINT % 31 AS age,
+         ('0x' || substr(md5('42:device:' || id), 1, 8))::BIGINT % 3 AS device_index,
+         ('0x' || substr(md5('42:region:' || id), 1, 8))::BIGINT % (SELECT count(*) FROM codes) AS region_index
+  FROM ids)
+SELECT concat_ws('-', substr(ev, 1, 8), substr(ev, 9, 4), substr(ev, 13, 4), substr(ev, 17, 4), substr(ev, 21, 12))
+         AS event_id,
+       substr(md5('42:user-pool:' || user_index), 1, 8) AS user_id,
+       ['post', 'like', 'share', 'comment', 'follow'][type_index + 1] AS event_type,
+       substr(md5('42:content:' || id), 1, 8) AS content_id,
+       strftime(TIMESTAMP '2026-06-01 12:00:00' - to_days(CAST(age AS INTEGER)), '%Y-%m-%dT%H:%M:%S') AS timestamp,
+       struct_pack(device := ['iOS', 'Android', 'Web'][device_index + 1], region := c.code) AS metadata
+FROM draws d JOIN codes c ON d.region_index = c.idx"""
