@@ -199,6 +199,18 @@ def user_region_spread(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.user_region_spread(_staged(spark, folder))
 
 
+def user_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: events, first and last event time, active days."""
+    return breakdowns.user_activity_span(_fact(spark, folder))
+
+
+def late_events_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: timed events and how many are late or in the future."""
+    t = _tables(spark, folder)
+    staged = ingest.stage(t.raw_events())
+    return breakdowns.late_events_by_batch(ingest.late_events(staged, t.raw_batches()), staged, t.raw_batches())
+
+
 # ---- approximate figures ----------------------------------------------------
 
 
@@ -222,6 +234,11 @@ def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_active_users(_fact(spark, folder))
 
 
+def approx_monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per month, merged from daily sketches."""
+    return approx.approx_monthly_active_users(approx.daily_user_sketches(_fact(spark, folder)))
+
+
 # ---- writing jobs -------------------------------------------------------------
 
 

@@ -66,3 +66,26 @@ def approx_events_per_user_percentiles(fact: DataFrame, accuracy: int = PERCENTI
 def approx_active_users(fact: DataFrame, lg_k: int = ACTIVE_USERS_LG_K) -> DataFrame:
     """Estimated number of distinct users with any event."""
     return fact.agg(distinct_estimate("user_id", lg_k).alias("users"))
+
+
+def daily_user_sketches(fact: DataFrame, lg_k: int = DAILY_USERS_LG_K) -> DataFrame:
+    """One HyperLogLog sketch of users per calendar day, for storing and merging later."""
+    keyed = F.concat(F.lit("#"), F.col("user_id"))
+    return (
+        fact.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy(calendar_date(F.col("event_time")).alias("date"))
+        .agg(F.hll_sketch_agg(keyed, lg_k).alias("users_sketch"))
+    )
+
+
+def approx_monthly_active_users(daily_sketches: DataFrame) -> DataFrame:
+    """Estimated distinct users per calendar month, merged from daily sketches.
+
+    Merging sketches gives the distinct count of the union, so a month is
+    never the (wrong) sum of its days, and no event is read again.
+    """
+    return (
+        daily_sketches.groupBy(F.trunc("date", "month").alias("month"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("bigint").alias("users"))
+        .orderBy("month")
+    )

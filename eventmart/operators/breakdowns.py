@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.time import calendar_date
 from eventmart.operators.ingest import STAGED_EVENTS_SQL
+from eventmart.operators import ingest
 from eventmart.operators.joins import broadcast_if_small
 from eventmart.operators.reports import TOP_K
 
@@ -101,6 +102,46 @@ def users_by_segment(users: DataFrame) -> DataFrame:
     return users.groupBy("user_segment").agg(F.count_distinct("user_id").alias("users"))
 
 
+def user_activity_span(fact: DataFrame) -> DataFrame:
+    """Per user: events, first and last event time, and distinct active days.
+
+    Null times count as events but not towards the span or active days.
+    """
+    return (
+        fact.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.min("event_time").alias("first_event_time"),
+            F.max("event_time").alias("last_event_time"),
+            F.count_distinct(calendar_date(F.col("event_time"))).alias("active_days"),
+        )
+    )
+
+
+def late_events_by_batch(late: DataFrame, staged: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per listed batch: timed events, and how many of them are late or in the future.
+
+    ``late`` is the output of ``ingest.late_events``; a batch whose producer
+    clock drifts or that carries backfilled events stands out here.
+    """
+    listing = ingest.batch_listing(batches).select("batch", "landed_at")
+    timed = staged.where(F.col("timestamp").isNotNull()).groupBy("batch").agg(F.count(F.lit(1)).alias("events"))
+    flagged = late.groupBy("batch").agg(
+        F.count_if(F.col("kind") == "late").alias("late"),
+        F.count_if(F.col("kind") == "future").alias("future"),
+    )
+    return (
+        listing.join(timed, "batch", "left")
+        .join(flagged, "batch", "left")
+        .select(
+            "batch",
+            "landed_at",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("events", "late", "future")],
+        )
+    )
+
+
 # ---- reference SQL (DuckDB) over the raw tables, used to test the above ----
 
 _WITH_FACT = (
@@ -152,3 +193,19 @@ SELECT user_segment, count(DISTINCT user_id) AS users FROM (
   SELECT user_id, CASE WHEN region = 'US' THEN 'Domestic' ELSE 'International' END AS user_segment
   FROM (SELECT DISTINCT user_id, metadata.region AS region FROM staged))
 GROUP BY 1"""
+
+USER_ACTIVITY_SPAN_SQL = _WITH_FACT + """
+SELECT user_id, count(*) AS events, min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+       count(DISTINCT CAST(event_time AS DATE)) AS active_days
+FROM fact WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+LATE_EVENTS_BY_BATCH_SQL = _WITH_FACT + """,
+listing AS (SELECT batch, min(landed_at) AS landed_at FROM raw_batches GROUP BY batch),
+timed AS (SELECT s.batch, s.timestamp AS t, l.landed_at FROM staged s JOIN listing l ON s.batch = l.batch
+          WHERE s.timestamp IS NOT NULL)
+SELECT l.batch, l.landed_at,
+       coalesce((SELECT count(*) FROM timed WHERE timed.batch = l.batch), 0) AS events,
+       coalesce((SELECT count(*) FROM timed WHERE timed.batch = l.batch AND t < timed.landed_at - INTERVAL 30 DAY), 0)
+         AS late,
+       coalesce((SELECT count(*) FROM timed WHERE timed.batch = l.batch AND t > timed.landed_at), 0) AS future
+FROM listing l"""

@@ -70,3 +70,18 @@ def test_empty_string_is_a_user(spark):
         "event_id string, user_id string, event_time timestamp_ntz",
     )
     assert approx.approx_active_users(fact).first()["users"] == 2
+
+
+def test_monthly_users_from_daily_sketches_within_5_percent(spark, sf001):
+    fact = jobs._fact(spark, sf001)
+    exact = {
+        r["month"]: r["users"]
+        for r in fact.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy(F.trunc(F.col("event_time").cast("date"), "month").alias("month"))
+        .agg(F.count_distinct("user_id").alias("users"))
+        .collect()
+    }
+    estimate = {r["month"]: r["users"] for r in jobs.approx_monthly_active_users(spark, sf001).collect()}
+    assert set(exact) == set(estimate)
+    for month, users in exact.items():
+        assert abs(estimate[month] - users) <= 0.05 * users
