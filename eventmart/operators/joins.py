@@ -18,3 +18,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     listings, never for the large side of a join.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+# Largest key list turned into a literal IN filter (pushed to the file scan).
+DEFAULT_PUSHDOWN_KEYS = 10_000
+
+
+def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str, max_keys: int = DEFAULT_PUSHDOWN_KEYS) -> DataFrame:
+    """Rows of ``df`` whose ``column`` value appears in the one-column ``keys``.
+
+    A short key list becomes an ``IN`` filter that reaches the Parquet scan,
+    where row-group statistics skip data of other keys; a long one becomes a
+    semi-join, broadcast when its size allows.
+    """
+    wanted = keys.select(F.col(keys.columns[0]).alias(column)).distinct()
+    few = wanted.limit(max_keys + 1).collect()
+    if len(few) <= max_keys:
+        values = [r[column] for r in few if r[column] is not None]
+        return df.where(F.col(column).isin(values)) if values else df.limit(0)
+    return df.join(broadcast_if_small(wanted), column, "left_semi").select(*df.columns)

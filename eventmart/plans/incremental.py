@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators import ingest
-from eventmart.operators.joins import broadcast_if_small
+from eventmart.operators.joins import broadcast_if_small, restrict_to_keys
 from eventmart.plans.warehouse import write_fact_partitions
 from eventmart.schemas import FACT_EVENTS
 
@@ -97,7 +97,7 @@ def merge_fact_batches(
     if not count:
         return 0
 
-    incoming = fact_with_batch.join(pending, "batch")
+    incoming = restrict_to_keys(fact_with_batch, pending.select("batch"), "batch").join(pending, "batch")
     if previous is not None:
         kept = spark.read.parquet(_snapshot_path(target, previous))
         incoming = kept.unionByName(incoming.select(*kept.columns))

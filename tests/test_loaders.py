@@ -128,3 +128,17 @@ def test_merge_ignores_an_unlogged_snapshot(spark, scratch):
     assert incremental.read_merged_facts(spark, target).first()["user_id"] == "u1"
     assert incremental.merge_fact_batches(fact, listing, target) == 1
     assert [r["user_id"] for r in incremental.read_merged_facts(spark, target).collect()] == ["u2"]
+
+
+def test_key_restriction_pushes_short_lists_to_the_scan(spark, sf001, capfd):
+    from eventmart.operators.joins import restrict_to_keys
+
+    raw = SourceTables(spark, sf001).raw_events()
+    keys = raw.agg(F.min("batch").alias("a"), F.max("batch").alias("b")).select(F.explode(F.array("a", "b")).alias("k"))
+    short = restrict_to_keys(raw, keys, "batch")
+    capfd.readouterr()
+    short.explain("formatted")
+    plan = capfd.readouterr().out
+    assert "PushedFilters: [In(batch" in plan
+    long = restrict_to_keys(raw, keys, "batch", max_keys=1)
+    assert as_multiset(short.collect()) == as_multiset(long.collect())
