@@ -300,12 +300,12 @@ def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Load facts into a day-partitioned table batch by batch, then in full; returns rows per day."""
+    """Reload days batch by batch in landing order, then write all facts; returns rows per day."""
     t = _tables(spark, folder)
     staged = staging.read_staging(spark, _stage_to(spark, folder))
     fact = model.fact_events(staged, "batch")
     path = sessions.scratch_path(spark, "fact-by-day")
-    incremental.reload_fact_days_by_batch(fact, t.raw_batches(), path)
+    incremental.replay_day_reloads(fact, t.raw_batches(), path)
     warehouse.write_fact_partitions(model.fact_events(staged), path)
     return warehouse.partition_sizes(spark, path)
 

@@ -38,7 +38,9 @@ def reload_fact_days_by_batch(fact_with_batch: DataFrame, batches: DataFrame, pa
     """Write each listed batch's fact rows, in landing order, replacing the days it touches.
 
     ``fact_with_batch`` holds fact columns plus ``batch``.  One write per
-    batch; returns the number of batches written.
+    batch, as a loader does when batches arrive one at a time; returns the
+    number of batches written.  ``replay_day_reloads`` reaches the same table
+    in one job.
     """
     names = [r["batch"] for r in landing_order(batches).orderBy("landed_at", "batch").select("batch").collect()]
     for name in names:
@@ -46,6 +48,28 @@ def reload_fact_days_by_batch(fact_with_batch: DataFrame, batches: DataFrame, pa
     return len(names)
 
 
+def replay_day_reloads(fact_with_batch: DataFrame, batches: DataFrame, path: str) -> None:
+    """The day-partitioned table as it is after reloading every listed batch in landing order.
+
+    After those reloads each day touched by some batch holds exactly the
+    rows of the last batch (in landing order) that has rows on that day, and
+    other days keep their earlier content.  That is computed directly: a
+    per-day maximum of the batch's landing position (an aggregate, so a day
+    holding most of the rows costs no more than any other), then one write
+    with dynamic partition overwrite of those rows.
+    """
+    listing = broadcast_if_small(landing_order(batches))
+    rows = fact_with_batch.join(listing, "batch")
+    position = F.struct("landed_at", "batch")
+    last = rows.groupBy("date_key").agg(F.max(position).alias("_last"))
+    winners = rows.join(
+        broadcast_if_small(last),
+        (rows["date_key"].eqNullSafe(last["date_key"])) & (position == last["_last"]),
+        "left_semi",
+    )
+    write_fact_partitions(winners.select(*FACT_COLUMNS), path)
+
+
 def _commit_log(spark: SparkSession, target: str) -> DataFrame:
     schema = "snapshot bigint, batch string, landed_at timestamp_ntz"
     try:

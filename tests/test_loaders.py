@@ -142,3 +142,30 @@ def test_key_restriction_pushes_short_lists_to_the_scan(spark, sf001, capfd):
     assert "PushedFilters: [In(batch" in plan
     long = restrict_to_keys(raw, keys, "batch", max_keys=1)
     assert as_multiset(short.collect()) == as_multiset(long.collect())
+
+
+def test_replayed_reloads_equal_round_by_round_reloads(spark, scratch):
+    rows = GOLDEN + [
+        ("e8", "u5", "post", "c1", "2024-03-02T05:00:00", None, "c.json"),
+        ("e9", "u5", "post", "c1", "2024-03-09T05:00:00", None, "c.json"),
+        ("e10", "u6", "post", "c1", "2024-03-02T06:00:00", None, "unlisted.json"),
+    ]
+    listing = spark.createDataFrame(
+        [
+            ("b.json", dt.datetime(2024, 3, 6), "array"),
+            ("a.json", dt.datetime(2024, 3, 5), "array"),
+            ("c.json", dt.datetime(2024, 3, 6), "array"),
+        ],
+        LISTING_DDL,
+    )
+    fact = _fact_with_batch(spark, rows)
+    earlier = _fact_with_batch(spark, [("old", "u0", "post", "c0", "2024-02-01T00:00:00", None, "z.json")]).drop("batch")
+    looped, replayed = os.path.join(scratch, "looped"), os.path.join(scratch, "replayed")
+    for path in (looped, replayed):
+        warehouse.write_fact_partitions(earlier, path)
+    incremental.reload_fact_days_by_batch(fact, listing, looped)
+    incremental.replay_day_reloads(fact, listing, replayed)
+    a = warehouse.read_fact_partitions(spark, looped).collect()
+    b = warehouse.read_fact_partitions(spark, replayed).collect()
+    assert as_multiset(a) == as_multiset(b)
+    assert {r["event_id"] for r in b} == {"old", "e1", "e2", "e5", "e6", "e7", "e8", "e9"}
