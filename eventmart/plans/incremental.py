@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators import ingest
-from eventmart.operators.joins import broadcast_if_small, restrict_to_keys
+from eventmart.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, restrict_to_keys
 from eventmart.plans.warehouse import write_fact_partitions
 from eventmart.schemas import FACT_EVENTS
 
@@ -97,11 +97,22 @@ def read_merged_facts(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(_snapshot_path(target, snapshot)).select(*FACT_COLUMNS)
 
 
+def _winners(rows: DataFrame) -> DataFrame:
+    """One row per event id: the copy with the highest merge priority."""
+    priority = F.struct("landed_at", "batch", "event_time", "user_id", "event_type", "content_id")
+    return (
+        rows.groupBy("event_id")
+        .agg(F.max_by(F.struct(*FACT_COLUMNS, "landed_at", "batch"), priority).alias("w"))
+        .select("w.*")
+    )
+
+
 def merge_fact_batches(
     fact_with_batch: DataFrame,
     batches: DataFrame,
     target: str,
     max_batches: int | None = None,
+    max_broadcast_ids: int = DEFAULT_BROADCAST_ROWS,
 ) -> int:
     """Merge listed batches not merged yet into the fact table at ``target``.
 
@@ -122,15 +133,20 @@ def merge_fact_batches(
         return 0
 
     incoming = restrict_to_keys(fact_with_batch, pending.select("batch"), "batch").join(pending, "batch")
-    if previous is not None:
-        kept = spark.read.parquet(_snapshot_path(target, previous))
-        incoming = kept.unionByName(incoming.select(*kept.columns))
-    priority = F.struct("landed_at", "batch", "event_time", "user_id", "event_type", "content_id")
-    winners = (
-        incoming.groupBy("event_id")
-        .agg(F.max_by(F.struct(*FACT_COLUMNS, "landed_at", "batch"), priority).alias("w"))
-        .select("w.*")
-    )
+    fresh = _winners(incoming).checkpoint(eager=True)
+    if previous is None:
+        winners = fresh
+    else:
+        kept = spark.read.parquet(_snapshot_path(target, previous)).select(*fresh.columns)
+        if fresh.limit(max_broadcast_ids + 1).count() <= max_broadcast_ids:
+            # Incremental case: only ids of the new batches can change.  The
+            # rest of the table streams through an anti-join against the
+            # broadcast ids, with no shuffle of the table.
+            ids = F.broadcast(fresh.select("event_id"))
+            contested = kept.join(ids, "event_id", "left_semi").select(*fresh.columns).unionByName(fresh)
+            winners = kept.join(ids, "event_id", "left_anti").select(*fresh.columns).unionByName(_winners(contested))
+        else:
+            winners = _winners(kept.unionByName(fresh))
     snapshot = 0 if previous is None else previous + 1
     winners.write.mode("overwrite").parquet(_snapshot_path(target, snapshot))
     (

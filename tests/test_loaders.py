@@ -84,10 +84,15 @@ def test_rounds_then_full_write_equal_full_fact(spark, sf001, scratch):
 def test_merge_in_runs_equals_one_run_and_remerge_is_noop(spark, sf001, scratch):
     t = SourceTables(spark, sf001)
     fact = model.fact_events(ingest.stage(t.raw_events()), "batch")
-    one, runs = os.path.join(scratch, "one"), os.path.join(scratch, "runs")
+    one, runs, shuffled = (os.path.join(scratch, n) for n in ("one", "runs", "shuffled"))
     incremental.merge_fact_batches(fact, t.raw_batches(), one)
     while incremental.merge_fact_batches(fact, t.raw_batches(), runs, max_batches=5):
         pass
+    while incremental.merge_fact_batches(fact, t.raw_batches(), shuffled, max_batches=4, max_broadcast_ids=0):
+        pass
+    assert as_multiset(incremental.read_merged_facts(spark, shuffled).collect()) == as_multiset(
+        incremental.read_merged_facts(spark, one).collect()
+    )
     assert incremental.merge_fact_batches(fact, t.raw_batches(), one) == 0
     a = incremental.read_merged_facts(spark, one)
     b = incremental.read_merged_facts(spark, runs)
