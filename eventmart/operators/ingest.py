@@ -13,11 +13,32 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.time import is_unparsable_time, parse_event_time
 from eventmart.operators.joins import broadcast_if_small
-from eventmart.schemas import EVENT_TYPES
+from eventmart.schemas import EVENT_TYPES, RAW_EVENT, RAW_EVENT_WITH_BATCH
 
 STAGED_COLUMNS = ["event_id", "user_id", "event_type", "content_id", "timestamp", "metadata", "batch"]
 
 
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Concatenate raw batches, keeping copies and aligning fields by name.
+
+    Fields a batch lacks become null; the result has the raw record schema
+    (plus ``batch`` when any input carries it), so batches produced by
+    different readers or producers can be staged together.
+    """
+    if not frames:
+        raise ValueError("give at least one batch")
+    combined = frames[0]
+    for frame in frames[1:]:
+        combined = combined.unionByName(frame, allowMissingColumns=True)
+    fields = list(RAW_EVENT.fields) + ([RAW_EVENT_WITH_BATCH["batch"]] if "batch" in combined.columns else [])
+    return combined.select(
+        *[
+            (F.col(f.name) if f.name in combined.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in fields
+        ]
+    )
+
+
 def null_id_check(raw: DataFrame) -> DataFrame:
     """One row: total records, records without an event id, and whether any exist."""
     return raw.agg(

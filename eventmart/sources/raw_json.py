@@ -190,10 +190,7 @@ def read_raw_batches(
         if layout == ARRAY:
             reader = reader.option("multiLine", "true")
         parts.append(reader.json(paths).select(*RAW_EVENT.fieldNames(), F.col("_metadata.file_name").alias("batch")))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return ingest.union_batches(*parts)
 
 
 # ---- reference SQL (DuckDB) over the raw tables, used to test the above ----

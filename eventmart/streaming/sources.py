@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.operators import ingest
 from eventmart.schemas import RAW_EVENT
 
 
@@ -32,7 +33,4 @@ def raw_event_stream(
         parts.append(reader.json(folder).select(*RAW_EVENT.fieldNames(), F.col("_metadata.file_name").alias("batch")))
     if not parts:
         raise ValueError("give at least one landing folder")
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return ingest.union_batches(*parts)
