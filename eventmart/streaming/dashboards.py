@@ -34,6 +34,11 @@ def events_by_type_counts(raw_stream: DataFrame) -> DataFrame:
     return _staged(raw_stream).groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
 
 
+def events_by_device_counts(raw_stream: DataFrame) -> DataFrame:
+    """Running count of staged events per client device recorded on the event."""
+    return _staged(raw_stream).groupBy(F.col("metadata.device").alias("device")).agg(F.count(F.lit(1)).alias("events"))
+
+
 def daily_event_counts(raw_stream: DataFrame) -> DataFrame:
     """Running count of staged events per calendar day; late events update their own day."""
     return (
