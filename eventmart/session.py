@@ -41,8 +41,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate output.
 
     It is the session's checkpoint folder, which a cluster points at shared
-    storage.  Only when none is set (a local session) is a fresh local folder
-    created and installed as the checkpoint folder.
+    storage.  Only a local-mode session without one gets a fresh local
+    folder; on a cluster a machine-local folder would not be visible to the
+    executors, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,8 +52,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventmart-checkpoints-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     return sc.getCheckpointDir()
 
 
