@@ -23,6 +23,8 @@ from eventmart.functions.time import calendar_date
 from eventmart.operators import ingest, reports
 
 WATERMARK_DELAY = "30 days"
+# Name of the per-micro-batch metric counting timed rows that reach the watermark.
+TIMED_ROWS = "timed_rows"
 
 
 def _staged(raw_stream: DataFrame) -> DataFrame:
@@ -55,8 +57,11 @@ def windowed_daily_counts(raw_stream: DataFrame, delay: str = WATERMARK_DELAY) -
     event time converts to Spark's timestamp type (which watermarks need)
     without shifting the wall-clock time.
     """
-    timed = _staged(raw_stream).where(F.col("timestamp").isNotNull()).select(
-        F.col("timestamp").cast("timestamp").alias("event_time"), "event_type"
+    timed = (
+        _staged(raw_stream)
+        .where(F.col("timestamp").isNotNull())
+        .select(F.col("timestamp").cast("timestamp").alias("event_time"), "event_type")
+        .observe(TIMED_ROWS, F.count(F.lit(1)).alias("rows"))
     )
     return (
         timed.withWatermark("event_time", delay)
@@ -153,11 +158,23 @@ def read_windowed_counts(spark, target: str) -> DataFrame:
     )
 
 
-def dropped_late_rows(query: StreamingQuery) -> int:
-    """Rows dropped as late by the watermark, summed over the query's recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for operator in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = operator.get("numRowsDroppedByWatermark", 0) if isinstance(operator, dict) else operator.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+def _progress_metric(progress, name: str, field: str) -> int:
+    metrics = progress["observedMetrics"] if isinstance(progress, dict) else progress.observedMetrics
+    row = (metrics or {}).get(name)
+    if row is None:
+        return 0
+    return int(row[field] if not isinstance(row, dict) else row.get(field, 0))
+
+
+def dropped_late_rows(query: StreamingQuery, counts: DataFrame) -> int:
+    """Timed rows the watermark dropped as late since the query started.
+
+    Every timed row that reaches the watermark is either counted in a window
+    or dropped, so the dropped number is the rows observed entering the
+    aggregation (a metric of each micro-batch) minus the rows counted in
+    ``counts`` (the current result, see ``read_windowed_counts``).  Spark's
+    own state-operator metric counts partially aggregated rows, not events.
+    """
+    seen = sum(_progress_metric(p, TIMED_ROWS, "rows") for p in query.recentProgress)
+    counted = counts.agg(F.sum("events")).first()[0] or 0
+    return seen - int(counted)
