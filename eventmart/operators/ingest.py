@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.time import is_unparsable_time, parse_event_time
 from eventmart.operators.joins import broadcast_if_small
+from eventmart.session import shared_dir
 from eventmart.schemas import EVENT_TYPES, RAW_EVENT, RAW_EVENT_WITH_BATCH
 
 STAGED_COLUMNS = ["event_id", "user_id", "event_type", "content_id", "timestamp", "metadata", "batch"]
@@ -153,9 +154,19 @@ def duplicate_event_ids(raw: DataFrame) -> DataFrame:
     """Event ids delivered more than once, with copies, versions and batches.
 
     A version is a distinct combination of the record's values other than the
-    batch; nulls compare equal.  Spark plans the two distinct counts with an
-    expand-and-aggregate that spreads a heavily repeated id over many tasks.
+    batch; nulls compare equal.  Repeated ids are found first from the id
+    column alone (a narrow shuffle with map-side counting), kept in the
+    shared checkpoint folder, and only their records are read again and
+    compared, so the bulk of unique records is never shuffled with all its
+    columns.  The distinct counts run as an expand-and-aggregate that spreads
+    a heavily repeated id over many tasks.
     """
+    with_id = raw.where(F.col("event_id").isNotNull())
+    repeated = (
+        with_id.groupBy("event_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") >= 2).select("event_id")
+    )
+    shared_dir(raw.sparkSession)
+    repeated = broadcast_if_small(repeated.checkpoint(eager=True))
     version = F.struct(
         "user_id",
         "event_type",
@@ -165,14 +176,13 @@ def duplicate_event_ids(raw: DataFrame) -> DataFrame:
         F.col("metadata.region").alias("region"),
     )
     return (
-        raw.where(F.col("event_id").isNotNull())
+        with_id.join(repeated, "event_id", "left_semi")
         .groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct(version).alias("versions"),
             F.count_distinct("batch").alias("batches"),
         )
-        .where(F.col("copies") >= 2)
     )
 
 
