@@ -48,10 +48,15 @@ def events_with_users(fact: DataFrame, users: DataFrame) -> DataFrame:
 
 def activity_by_region(fact: DataFrame, users: DataFrame) -> DataFrame:
     """Activity per dimension region through the user join, largest first."""
+    return activity_by_region_for(_per_user_events(fact), users)
+
+
+def activity_by_region_for(per_user: DataFrame, users: DataFrame) -> DataFrame:
+    """Regional activity from per-user event counts (``user_id``, ``_n``)."""
     return (
         users.where(F.col("user_id").isNotNull())
         .select("user_id", "region")
-        .join(_per_user_events(fact), "user_id")
+        .join(per_user, "user_id")
         .groupBy("region")
         .agg(F.sum("_n").cast("bigint").alias("activity"))
         .orderBy(F.desc("activity"), F.asc_nulls_last("region"))
@@ -85,10 +90,15 @@ def daily_events(fact: DataFrame) -> DataFrame:
 
 def events_by_platform(fact: DataFrame, platforms: DataFrame) -> DataFrame:
     """Activity per platform through the user-platform join, largest first."""
+    return events_by_platform_for(_per_user_events(fact), platforms)
+
+
+def events_by_platform_for(per_user: DataFrame, platforms: DataFrame) -> DataFrame:
+    """Platform activity from per-user event counts (``user_id``, ``_n``)."""
     return (
         platforms.where(F.col("user_id").isNotNull())
         .select("user_id", "platform")
-        .join(_per_user_events(fact), "user_id")
+        .join(per_user, "user_id")
         .groupBy("platform")
         .agg(F.sum("_n").cast("bigint").alias("events"))
         .orderBy(F.desc("events"), F.asc_nulls_last("platform"))
@@ -101,9 +111,14 @@ def user_activity(fact: DataFrame, platforms: DataFrame) -> DataFrame:
     The dimension is distinct, so each of a user's rows carries the user's
     whole fact count.
     """
+    return user_activity_for(_per_user_events(fact), platforms)
+
+
+def user_activity_for(per_user: DataFrame, platforms: DataFrame) -> DataFrame:
+    """User activity rows from per-user event counts (``user_id``, ``_n``)."""
     return (
         platforms.where(F.col("user_id").isNotNull())
-        .join(_per_user_events(fact), "user_id")
+        .join(per_user, "user_id")
         .select("user_id", "region", "platform", F.col("_n").cast("bigint").alias("events"))
     )
 
@@ -171,6 +186,43 @@ def kpi_summary(by_type: DataFrame, activity: DataFrame, by_platform: DataFrame)
     )
 
 
+# ---- the fact-side reports from one summary of the fact table ------------------
+#
+# Over warehouse tables the dimensions hold region and platform, and the fact
+# table holds everything else.  One pass over the facts, grouped by user,
+# event type and day, yields every fact-side number the reports need: type
+# counts, daily counts and per-user counts.  Kept on the executors, that
+# summary replaces six scans of the fact table with one.
+
+
+def summarize_facts(fact: DataFrame) -> DataFrame:
+    """Fact rows and non-null event ids per (user, event type, calendar day)."""
+    return fact.groupBy("user_id", "event_type", calendar_date(F.col("event_time")).alias("date")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("event_id").alias("ids")
+    )
+
+
+def events_by_type_from_summary(summary: DataFrame) -> DataFrame:
+    return (
+        summary.groupBy("event_type")
+        .agg(F.sum("rows").cast("bigint").alias("count"))
+        .orderBy(F.desc("count"), F.asc_nulls_last("event_type"))
+    )
+
+
+def daily_events_from_summary(summary: DataFrame) -> DataFrame:
+    return (
+        summary.groupBy("date")
+        .agg(F.sum("rows").cast("bigint").alias("events"))
+        .orderBy(F.asc_nulls_last("date"))
+    )
+
+
+def per_user_from_summary(summary: DataFrame) -> DataFrame:
+    """Per-user event counts (``user_id``, ``_n``) for the user-join reports."""
+    return summary.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum("ids").alias("_n"))
+
+
 # ---- the same reports from one aggregated count table --------------------------
 #
 # When facts and dimensions both come from the same staged events, one pass

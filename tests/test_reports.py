@@ -147,3 +147,24 @@ def test_star_forms_equal_count_table_forms(spark, sf001, golden_rows):
         assert _rows(star) == _rows(counted) or as_multiset(_rows(star)) == as_multiset(_rows(counted))
     direct = reports.events_with_users(fact, users).groupBy("region").agg(F.count("event_id").alias("activity"))
     assert as_multiset(_rows(direct)) == as_multiset(_rows(reports.activity_by_region(fact, users)))
+
+
+@pytest.mark.parametrize("golden_rows", [True, False])
+def test_star_forms_equal_fact_summary_forms(spark, sf001, golden_rows):
+    raw = spark.createDataFrame(GOLDEN, RAW_DDL) if golden_rows else SourceTables(spark, sf001).raw_events()
+    staged = ingest.stage(raw)
+    fact = model.fact_events(staged)
+    users = model.dim_users(staged)
+    platforms = model.dim_user_platforms(staged)
+    summary = reports.summarize_facts(fact)
+    per_user = reports.per_user_from_summary(summary)
+    pairs = [
+        (reports.events_by_type(fact), reports.events_by_type_from_summary(summary)),
+        (reports.daily_events(fact), reports.daily_events_from_summary(summary)),
+        (reports.activity_by_region(fact, users), reports.activity_by_region_for(per_user, users)),
+        (reports.events_by_platform(fact, platforms), reports.events_by_platform_for(per_user, platforms)),
+        (reports.user_activity(fact, platforms), reports.user_activity_for(per_user, platforms)),
+    ]
+    for star, summarized in pairs:
+        assert as_multiset(_rows(star)) == as_multiset(_rows(summarized))
+        assert star.columns == summarized.columns
