@@ -207,8 +207,7 @@ def user_activity_span(spark: SparkSession, folder: str) -> DataFrame:
 def late_events_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: timed events and how many are late or in the future."""
     t = _tables(spark, folder)
-    staged = ingest.stage(t.raw_events())
-    return breakdowns.late_events_by_batch(ingest.late_events(staged, t.raw_batches()), staged, t.raw_batches())
+    return breakdowns.late_events_by_batch(ingest.stage(t.raw_events()), t.raw_batches())
 
 
 # ---- approximate figures ----------------------------------------------------

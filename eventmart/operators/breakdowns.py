@@ -119,27 +119,33 @@ def user_activity_span(fact: DataFrame) -> DataFrame:
     )
 
 
-def late_events_by_batch(late: DataFrame, staged: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per listed batch: timed events, and how many of them are late or in the future.
+def late_events_by_batch(staged: DataFrame, batches: DataFrame, max_age_days: int = 30) -> DataFrame:
+    """Per listed batch: timed events, and how many are late or in the future.
 
-    ``late`` is the output of ``ingest.late_events``; a batch whose producer
-    clock drifts or that carries backfilled events stands out here.
+    Late and future follow ``ingest.late_events``.  A batch whose producer
+    clock drifts or that carries backfilled events stands out here.  One
+    grouped pass over the timed events, with the listing broadcast after a
+    size check; listed batches without timed events get zeros.
     """
     listing = ingest.batch_listing(batches).select("batch", "landed_at")
-    timed = staged.where(F.col("timestamp").isNotNull()).groupBy("batch").agg(F.count(F.lit(1)).alias("events"))
-    flagged = late.groupBy("batch").agg(
-        F.count_if(F.col("kind") == "late").alias("late"),
-        F.count_if(F.col("kind") == "future").alias("future"),
-    )
-    return (
-        listing.join(timed, "batch", "left")
-        .join(flagged, "batch", "left")
-        .select(
-            "batch",
-            "landed_at",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("events", "late", "future")],
+    event_time = F.col("timestamp")
+    landed_at = F.col("landed_at")
+    counted = (
+        staged.where(event_time.isNotNull())
+        .select("batch", "timestamp")
+        .join(broadcast_if_small(listing), "batch")
+        .groupBy("batch")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(event_time < landed_at - F.expr(f"INTERVAL {int(max_age_days)} DAYS")).alias("late"),
+            F.count_if(event_time > landed_at).alias("future"),
         )
     )
+    return listing.join(counted, "batch", "left").select(
+        "batch",
+        "landed_at",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("events", "late", "future")],
+    )
 
 
 # ---- reference SQL (DuckDB) over the raw tables, used to test the above ----
