@@ -70,7 +70,7 @@ def test_day_partitions_replace_only_touched_days(spark, scratch):
     assert mixed.count() == 0
 
 
-def test_rounds_then_full_write_equal_full_fact(spark, sf001, scratch):
+def test_per_batch_reloads_then_full_write_equal_full_fact(spark, sf001, scratch):
     t = SourceTables(spark, sf001)
     staged_path = os.path.join(scratch, "staged")
     staging.stage_events(t.raw_events(), staged_path)
