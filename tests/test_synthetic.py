@@ -55,3 +55,29 @@ def test_values_are_spread_evenly(spark, sf001):
     df = _make(spark, sf001, 4, n=20000)
     counts = [r["count"] for r in df.groupBy("event_type").count().collect()]
     assert len(counts) == 5 and min(counts) > 0.8 * 4000 and max(counts) < 1.2 * 4000
+
+
+def test_landed_synthetic_batches_read_back_exactly(spark, sf001, scratch):
+    import os
+
+    from eventmart.plans import generate
+    from eventmart.sources import raw_json
+
+    codes = SourceTables(spark, sf001).country_codes()
+    folder = os.path.join(scratch, "landing")
+    first = dt.datetime(2026, 5, 1, 10, 0, 0)
+    second = dt.datetime(2026, 5, 2, 11, 30, 0)
+    generate.land_synthetic_batch(spark, codes, folder, os.path.join(scratch, "s1"), 500, seed=1, landed_at=first)
+    generate.land_synthetic_batch(
+        spark, codes, folder, os.path.join(scratch, "s2"), 300, seed=2, landed_at=second, layout="lines"
+    )
+    assert sorted(os.listdir(folder)) == ["events_20260501100000.json", "events_20260502113000.json"]
+    back = raw_json.read_raw_batches(spark, f"{folder}/*", layouts={"events_20260502113000.json": "lines"})
+    expected = synthetic.synthetic_events(spark, codes, 500, seed=1, as_of=first).withColumn(
+        "batch", F.lit("events_20260501100000.json")
+    ).unionByName(
+        synthetic.synthetic_events(spark, codes, 300, seed=2, as_of=second).withColumn(
+            "batch", F.lit("events_20260502113000.json")
+        )
+    )
+    assert sorted(back.collect()) == sorted(expected.collect())
