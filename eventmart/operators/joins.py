@@ -37,3 +37,15 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str, max_keys: int
         values = [r[column] for r in few if r[column] is not None]
         return df.where(F.col(column).isin(values)) if values else df.limit(0)
     return df.join(broadcast_if_small(wanted), column, "left_semi").select(*df.columns)
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Redistribute ``df`` round-robin when it has fewer partitions than the cluster has cores.
+
+    Meant for the input of an operator whose output is much larger than its
+    input (a fan-out join): with a few input splits, all of that output would
+    otherwise be produced by a few tasks.  An input with enough splits (any
+    large data set) is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.labels import headline_label
 from eventmart.functions.time import calendar_date
 from eventmart.operators.ingest import STAGED_EVENTS_SQL
+from eventmart.operators.joins import spread_if_narrow
 
 TOP_K = 20
 
@@ -39,9 +40,10 @@ def events_with_users(fact: DataFrame, users: DataFrame) -> DataFrame:
 
     This is the raw many-to-many join; reports aggregate below it instead of
     calling it.  Adaptive execution splits the partition of a very active
-    user across tasks.
+    user across tasks; an input stored in fewer splits than there are cores
+    is spread first, because the join multiplies its rows.
     """
-    return fact.join(users.where(F.col("user_id").isNotNull()), "user_id").select(
+    return spread_if_narrow(fact).join(users.where(F.col("user_id").isNotNull()), "user_id").select(
         "event_id", "user_id", "event_type", "content_id", "event_time", "date_key", "region", "user_segment"
     )
 
