@@ -24,6 +24,7 @@ from eventmart.operators import ingest
 from eventmart.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, restrict_to_keys
 from eventmart.plans.warehouse import write_fact_partitions
 from eventmart.schemas import FACT_EVENTS
+from eventmart.session import shared_dir
 
 FACT_COLUMNS = FACT_EVENTS.fieldNames()
 COMMITS = "_commits"
@@ -61,10 +62,17 @@ def replay_day_reloads(fact_with_batch: DataFrame, batches: DataFrame, path: str
     listing = broadcast_if_small(landing_order(batches))
     rows = fact_with_batch.join(listing, "batch")
     position = F.struct("landed_at", "batch")
-    last = rows.groupBy("date_key").agg(F.max(position).alias("_last"))
+    # One row per day, kept in the shared folder so that sizing it for the
+    # broadcast and using it in the write do not each rescan the facts.
+    shared_dir(fact_with_batch.sparkSession)
+    last = (
+        rows.groupBy(F.col("date_key").alias("_day"))
+        .agg(F.max(position).alias("_last"))
+        .checkpoint(eager=True)
+    )
     winners = rows.join(
         broadcast_if_small(last),
-        (rows["date_key"].eqNullSafe(last["date_key"])) & (position == last["_last"]),
+        F.col("date_key").eqNullSafe(F.col("_day")) & (position == F.col("_last")),
         "left_semi",
     )
     write_fact_partitions(winners.select(*FACT_COLUMNS), path)
