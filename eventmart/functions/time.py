@@ -10,24 +10,29 @@ cut to microseconds; a date alone means midnight.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted shapes of event-time text.  Anything else (including leading or
-# trailing spaces, or impossible dates such as month 13) is unparsable.
+# The accepted shapes of event-time text; group 1 is the wall-clock part
+# without any offset.  Anything else (leading or trailing spaces or line
+# breaks, other separators, or impossible dates such as month 13) is
+# unparsable.  \z anchors at the very end; $ would also match before a final
+# line break.
 ISO_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]+)?)?)?)"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
 )
-
+_DATE_LENGTH = 10
 
 
 def parse_event_time(text: Column) -> Column:
     """Zone-less timestamp of ISO text; null for null or unparsable text.
 
-    The pattern gate rejects the looser forms Spark's cast would accept (a
-    bare year, single-digit months, padding spaces); the cast then rejects
-    impossible dates and times, cuts fractions to microseconds and drops a
-    trailing offset while keeping the wall-clock time.
+    One regular expression both checks the shape and isolates the wall-clock
+    part; an offset is allowed only after a time.  The cast of the wall-clock
+    part then rejects impossible dates and times and cuts fractions to
+    microseconds.
     """
-    return F.when(text.rlike(ISO_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    wall = F.regexp_extract(text, ISO_TIME_PATTERN, 1)
+    shaped = (F.length(wall) > _DATE_LENGTH) | ((F.length(wall) == _DATE_LENGTH) & (F.length(text) == _DATE_LENGTH))
+    return F.when(shaped, wall.try_cast("timestamp_ntz"))
 
 
 def is_unparsable_time(text: Column, parsed: Column | None = None) -> Column:
