@@ -174,3 +174,31 @@ def test_replayed_reloads_equal_round_by_round_reloads(spark, scratch):
     b = warehouse.read_fact_partitions(spark, replayed).collect()
     assert as_multiset(a) == as_multiset(b)
     assert {r["event_id"] for r in b} == {"old", "e1", "e2", "e5", "e6", "e7", "e8", "e9"}
+
+
+def test_catalog_sql_over_published_tables_agrees_with_reports(spark, sf001, scratch):
+    t = SourceTables(spark, sf001)
+    staged_path = os.path.join(scratch, "staged")
+    staging.stage_events(t.raw_events(), staged_path)
+    star_dir = os.path.join(scratch, "star")
+    warehouse.build_star_schema(staging.read_staging(spark, staged_path), star_dir)
+    db = "t_" + uuid.uuid4().hex[:8]
+    warehouse.load_warehouse(spark, star_dir, db, location=os.path.join(scratch, "db"))
+    got = warehouse.refresh_reports(spark, db)
+    by_type = spark.sql(f"SELECT event_type, count(*) AS count FROM {db}.fact_events GROUP BY event_type")
+    by_region = spark.sql(
+        f"SELECT u.region, count(f.event_id) AS activity FROM {db}.fact_events f "
+        f"JOIN {db}.dim_users u ON f.user_id = u.user_id GROUP BY u.region"
+    )
+    by_platform = spark.sql(
+        f"SELECT u.platform, count(f.event_id) AS events FROM {db}.fact_events f "
+        f"JOIN {db}.dim_user_platforms u ON f.user_id = u.user_id GROUP BY u.platform"
+    )
+    daily = spark.sql(f"SELECT CAST(event_time AS DATE) AS date, count(*) AS events FROM {db}.fact_events GROUP BY 1")
+    for report, sql in (
+        (got.events_by_type, by_type),
+        (got.activity_by_region, by_region),
+        (got.events_by_platform, by_platform),
+        (got.daily_events, daily),
+    ):
+        assert as_multiset(report.collect()) == as_multiset(sql.collect())
