@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -87,8 +88,16 @@ kpi_summary_from_cube = reports.kpi_summary_from_cube
 
 def _snapshot_writer(target: str, finish: Callable[[DataFrame], DataFrame] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(target)
+        if finish is None:
+            batch.write.mode("overwrite").parquet(target)
+            return
+        # The figures read the state snapshot in several branches; keep it
+        # for the duration of the write instead of recomputing the batch.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            finish(batch).write.mode("overwrite").parquet(target)
+        finally:
+            batch.unpersist()
 
     return write
 
