@@ -123,3 +123,16 @@ def test_landing_writes_json_not_python_text(spark, scratch):
     assert record == {"event_id": "e1", "event_type": "like", "timestamp": "t", "metadata": {}}
     back = raw_json.read_raw_batches(spark, f"{folder}/*").select("metadata", F.col("metadata").isNull().alias("n"))
     assert back.first()["n"] is False
+
+
+def test_empty_files_give_no_rows_in_either_layout(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    for name in ("empty.json", "empty-lines.json"):
+        open(os.path.join(folder, name), "w").close()
+    with open(os.path.join(folder, "blank.json"), "w") as f:
+        f.write("  \n")
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        json.dump([{"event_id": "x"}], f)
+    df = raw_json.read_raw_batches(spark, f"{folder}/*", layouts={"empty-lines.json": "lines"})
+    assert [(r["event_id"], r["batch"]) for r in df.collect()] == [("x", "a.json")]
