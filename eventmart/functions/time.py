@@ -10,29 +10,32 @@ cut to microseconds; a date alone means midnight.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted shapes of event-time text; group 1 is the wall-clock part
-# without any offset.  Anything else (leading or trailing spaces or line
-# breaks, other separators, or impossible dates such as month 13) is
-# unparsable.  \z anchors at the very end; $ would also match before a final
-# line break.
+# The accepted shapes of event-time text: a date, optionally followed by a
+# time with an optional offset.  Anything else (leading or trailing spaces or
+# line breaks, other separators, an offset after a bare date) is unparsable,
+# and so are impossible dates and times such as month 13.  \z anchors at the
+# very end; $ would also match before a final line break.
 ISO_TIME_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]+)?)?)?)"
-    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 )
-_DATE_LENGTH = 10
+# The wall-clock part of accepted text: everything before the offset.
+WALL_CLOCK_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]+)?)?)?)"
 
 
 def parse_event_time(text: Column) -> Column:
     """Zone-less timestamp of ISO text; null for null or unparsable text.
 
-    One regular expression both checks the shape and isolates the wall-clock
-    part; an offset is allowed only after a time.  The cast of the wall-clock
-    part then rejects impossible dates and times and cuts fractions to
-    microseconds.
+    The shape check is one match per row.  Spark's cast then reads the text
+    directly: it rejects impossible dates and times, cuts fractions to
+    microseconds and drops an offset, keeping the wall-clock time.  Only when
+    that cast fails (for example minutes followed by an offset, or an
+    impossible date) is the wall-clock part cut out and cast on its own;
+    ``coalesce`` evaluates that slower path for those rows alone.
     """
-    wall = F.regexp_extract(text, ISO_TIME_PATTERN, 1)
-    shaped = (F.length(wall) > _DATE_LENGTH) | ((F.length(wall) == _DATE_LENGTH) & (F.length(text) == _DATE_LENGTH))
-    return F.when(shaped, wall.try_cast("timestamp_ntz"))
+    direct = text.try_cast("timestamp_ntz")
+    wall_clock = F.regexp_extract(text, WALL_CLOCK_PATTERN, 1).try_cast("timestamp_ntz")
+    return F.when(text.rlike(ISO_TIME_PATTERN), F.coalesce(direct, wall_clock))
 
 
 def is_unparsable_time(text: Column, parsed: Column | None = None) -> Column:

@@ -78,7 +78,7 @@ _dates = st.builds(
 _texts = st.lists(st.one_of(_times, _dates, st.text(max_size=12)), min_size=50, max_size=50)
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(texts=_texts)
 def test_time_parsing_matches_an_independent_model(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
