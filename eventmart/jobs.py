@@ -96,13 +96,13 @@ def _cube(spark: SparkSession, folder: str, keys: tuple[str, ...] = reports.CUBE
     return reports.activity_cube(_staged(spark, folder), keys)
 
 
-def _shared_cube(spark: SparkSession, folder: str) -> DataFrame:
+def _shared_cube(spark: SparkSession, folder: str, keys: tuple[str, ...]) -> DataFrame:
     """The count table kept on the executors, for jobs that read it several times.
 
     Without it each branch would be optimized on its own and rescan the
-    events; the table is far smaller than the events it summarizes.
+    events; the table is smaller than the events it summarizes.
     """
-    return _cube(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    return _cube(spark, folder, keys).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def activity_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +157,14 @@ def top_platform(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The four headline figures in one row."""
-    return reports.kpi_summary_from_cube(_shared_cube(spark, folder))
+    # Type counts need one narrow column; the user-join figures need region
+    # and platform per user, so the shared table leaves the event type out.
+    cube = _shared_cube(spark, folder, ("region", "platform"))
+    return reports.kpi_summary(
+        reports.events_by_type(_fact(spark, folder)),
+        reports.activity_by_region_from_cube(cube),
+        reports.events_by_platform_from_cube(cube),
+    )
 
 
 # ---- event-level breakdowns -------------------------------------------------
