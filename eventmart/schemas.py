@@ -1,7 +1,6 @@
 """Schemas of the warehouse's data sets."""
 
 from pyspark.sql.types import (
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -68,16 +67,6 @@ DIM_USER_PLATFORMS = StructType(
     ]
 )
 
-RAW_BATCH_LISTING = StructType(
-    [
-        StructField("batch", StringType()),
-        StructField("landed_at", TimestampNTZType()),
-        StructField("layout", StringType()),
-    ]
-)
-
-COUNTS = StructType([StructField("name", StringType()), StructField("rows", LongType())])
-
 # Values the raw feed is expected to carry.
 EVENT_TYPES = ["post", "like", "share", "comment", "follow"]
 DEVICES = ["iOS", "Android", "Web"]

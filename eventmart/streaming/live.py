@@ -17,17 +17,6 @@ from eventmart.schemas import STAGED_EVENT
 from eventmart.streaming import dashboards, sources
 from eventmart.streaming import staging as stream_staging
 
-FIGURES = (
-    "staged_events",
-    "events_by_type",
-    "events_by_device",
-    "daily_events",
-    "windowed_daily_events",
-    "activity_by_region",
-    "kpi_summary",
-)
-
-
 @dataclass
 class LiveDashboard:
     spark: SparkSession
