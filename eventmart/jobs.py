@@ -240,6 +240,11 @@ def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_active_users(_fact(spark, folder))
 
 
+def approx_weekly_users_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per week and event region, merged from daily sketches."""
+    return approx.approx_weekly_users_by_region(approx.daily_region_user_sketches(_staged(spark, folder)))
+
+
 def approx_monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct users per month, merged from daily sketches."""
     return approx.approx_monthly_active_users(approx.daily_user_sketches(_fact(spark, folder)))

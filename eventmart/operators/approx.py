@@ -89,3 +89,22 @@ def approx_monthly_active_users(daily_sketches: DataFrame) -> DataFrame:
         .agg(F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("bigint").alias("users"))
         .orderBy("month")
     )
+
+
+def daily_region_user_sketches(staged: DataFrame, lg_k: int = REGION_USERS_LG_K) -> DataFrame:
+    """One sketch of users per (calendar day, event region), for storing and merging later."""
+    keyed = F.concat(F.lit("#"), F.col("user_id"))
+    return (
+        staged.where(F.col("timestamp").isNotNull())
+        .groupBy(calendar_date(F.col("timestamp")).alias("date"), F.col("metadata.region").alias("region"))
+        .agg(F.hll_sketch_agg(keyed, lg_k).alias("users_sketch"))
+    )
+
+
+def approx_weekly_users_by_region(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct users per (week starting Monday, event region), merged from daily sketches."""
+    return (
+        sketches.groupBy(F.date_trunc("week", F.col("date")).cast("date").alias("week"), "region")
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("users_sketch")), F.lit(0)).cast("bigint").alias("users"))
+        .orderBy("week", F.asc_nulls_last("region"))
+    )

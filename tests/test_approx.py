@@ -85,3 +85,18 @@ def test_monthly_users_from_daily_sketches_within_5_percent(spark, sf001):
     assert set(exact) == set(estimate)
     for month, users in exact.items():
         assert abs(estimate[month] - users) <= 0.05 * users
+
+
+def test_weekly_users_by_region_within_5_percent(spark, sf001):
+    staged = jobs._staged(spark, sf001).where(F.col("timestamp").isNotNull())
+    week = F.date_trunc("week", F.col("timestamp")).cast("date")
+    exact = {
+        (r["week"], r["region"]): r["users"]
+        for r in staged.groupBy(week.alias("week"), F.col("metadata.region").alias("region"))
+        .agg(F.count_distinct("user_id").alias("users"))
+        .collect()
+    }
+    estimate = {(r["week"], r["region"]): r["users"] for r in jobs.approx_weekly_users_by_region(spark, sf001).collect()}
+    assert set(exact) == set(estimate)
+    for key, users in exact.items():
+        assert abs(estimate[key] - users) <= 0.05 * users, key

@@ -40,6 +40,7 @@ LAZY_JOBS = [
     "approx_events_per_user_percentiles",
     "approx_active_users",
     "approx_monthly_active_users",
+    "approx_weekly_users_by_region",
 ]
 
 
