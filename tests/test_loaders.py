@@ -101,6 +101,7 @@ def test_merge_in_runs_equals_one_run_and_remerge_is_noop(spark, sf001, scratch)
 
 
 def test_merge_prefers_later_batch_and_greatest_copy(spark, scratch):
+    # Made-up copies of events across batches, including one unlisted batch.
     rows = [
         ("e1", "u1", "like", "c1", "2026-01-01T00:00:00", None, "a.json"),
         ("e1", "u9", "post", "c1", "2026-01-05T00:00:00", None, "b.json"),

@@ -65,6 +65,7 @@ def test_scan_reads_only_needed_columns(spark, sf001, capfd):
 
 def test_hot_user_partition_is_split_across_tasks(spark, capfd):
     """One user with most events: adaptive execution splits its join partition."""
+    # Made-up events: one user with most of them, spread over seven regions.
     hot = [(f"e{i}", "hot", "like", "c", "2026-01-01T00:00:00", ("iOS", f"R{i % 7}"), "b") for i in range(20000)]
     cold = [(f"x{i}", f"u{i}", "like", "c", "2026-01-01T00:00:00", ("iOS", "US"), "b") for i in range(200)]
     raw = spark.createDataFrame(hot + cold, RAW_DDL).repartition(8)

@@ -108,6 +108,7 @@ def test_malformed_file_fails(spark, scratch):
     os.makedirs(folder)
     with open(os.path.join(folder, "ok.json"), "w") as f:
         json.dump([{"event_id": "e1"}], f)
+    # A deliberately truncated file, made up for the test.
     with open(os.path.join(folder, "bad.json"), "w") as f:
         f.write('[{"event_id": "e2"}, {"event_id": ')
     with pytest.raises(Exception):
