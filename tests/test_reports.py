@@ -168,3 +168,39 @@ def test_star_forms_equal_fact_summary_forms(spark, sf001, golden_rows):
     for star, summarized in pairs:
         assert as_multiset(_rows(star)) == as_multiset(_rows(summarized))
         assert star.columns == summarized.columns
+
+
+def test_top_users_ties_break_by_keys_with_nulls_last(spark):
+    activity = spark.createDataFrame(
+        [("u2", None, "Web", 5), ("u1", "US", None, 5), ("u1", "US", "iOS", 5), ("u1", "DE", "Web", 5), ("u3", "US", "Web", 9)],
+        "user_id string, region string, platform string, events bigint",
+    )
+    assert _rows(reports.top_users(activity, k=4)) == [
+        ("u3", "US", "Web", 9),
+        ("u1", "DE", "Web", 5),
+        ("u1", "US", "iOS", 5),
+        ("u1", "US", None, 5),
+    ]
+
+
+def test_segment_with_only_null_users_counts_zero(spark):
+    from eventmart.operators import breakdowns
+
+    # Made-up dimension rows: the home segment has only a null user.
+    users = spark.createDataFrame(
+        [(None, "US", "Domestic"), ("u1", "us", "International"), ("u2", "DE", "International")],
+        "user_id string, region string, user_segment string",
+    )
+    assert sorted(_rows(breakdowns.users_by_segment(users))) == [("Domestic", 0), ("International", 2)]
+
+
+def test_continent_lookup_is_exact(spark, sf001):
+    from eventmart.operators import breakdowns
+
+    # Made-up events: a lower-case code, an unknown code and a null region.
+    staged = spark.createDataFrame(
+        [("u1", ("iOS", "US")), ("u2", ("iOS", "us")), ("u3", ("iOS", "XX")), (None, None), ("u1", ("Web", "DE"))],
+        "user_id string, metadata struct<device:string,region:string>",
+    )
+    got = _rows(breakdowns.events_by_continent(staged, SourceTables(spark, sf001).country_codes()))
+    assert got == [(None, 3, 2), ("Europe", 1, 1), ("North America", 1, 1)]
