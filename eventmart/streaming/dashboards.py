@@ -77,9 +77,13 @@ def windowed_daily_counts(raw_stream: DataFrame, delay: str = WATERMARK_DELAY) -
     )
 
 
-def activity_cube(raw_stream: DataFrame) -> DataFrame:
-    """Running count of staged events per (user, region, platform, event type)."""
-    return reports.activity_cube(_staged(raw_stream))
+def activity_cube(raw_stream: DataFrame, keys: tuple[str, ...] = reports.CUBE_KEYS) -> DataFrame:
+    """Running count of staged events per user and ``keys`` (by default region, platform, type).
+
+    Regional activity alone needs only the region, which keeps its state
+    table smaller; the headline figures need all three.
+    """
+    return reports.activity_cube(_staged(raw_stream), keys)
 
 
 activity_by_region_from_cube = reports.activity_by_region_from_cube

@@ -72,7 +72,7 @@ def start_live_dashboard(
             dashboards.windowed_daily_counts(stream()), f"{out}/windowed_daily_events", f"{cp}/windowed_daily_events"
         ),
         "activity_by_region": dashboards.start_snapshot_stream(
-            dashboards.activity_cube(stream()),
+            dashboards.activity_cube(stream(), ("region",)),
             f"{out}/activity_by_region",
             f"{cp}/activity_by_region",
             finish=dashboards.activity_by_region_from_cube,
