@@ -22,7 +22,16 @@ WITHOUT_STAGING = {
     "land_raw_batches": raw_json.LAND_RAW_BATCHES_SQL,
 }
 
-STAGING_BASED = ["stage_events", "events_by_type", "activity_by_region", "kpi_summary", "late_events", "dim_users"]
+STAGING_BASED = [
+    "stage_events",
+    "events_by_type",
+    "activity_by_region",
+    "kpi_summary",
+    "late_events",
+    "dim_users",
+    "upsert_fact_events",
+    "partitioned_fact_write",
+]
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_STAGING))
