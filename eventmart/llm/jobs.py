@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart import session
-from eventmart.llm import byte_bpe, decontamination
+from eventmart.llm import byte_bpe, decontamination, near_duplicates
 from eventmart.sources.tables import read_parquet_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -36,3 +35,8 @@ def documents_with_benchmark_text(spark: SparkSession, folder: str) -> DataFrame
         (F.col("found.n_hit") > 0).alias("contaminated"),
         "found.spans",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its group of near copies (three-word shingles, similarity 0.85) and whether it is the one to keep."""
+    return near_duplicates.group_near_duplicates(read_parquet_table(spark, folder, "documents"), 3, 85)
