@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import byte_bpe, decontamination, near_duplicates
+from eventmart.llm import byte_bpe, chat_format, decontamination, near_duplicates, neighbours, repeated_lines, toxicity
 from eventmart.sources.tables import read_parquet_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOXIC_SCORE = 0.3
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +41,29 @@ def documents_with_benchmark_text(spark: SparkSession, folder: str) -> DataFrame
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its group of near copies (three-word shingles, similarity 0.85) and whether it is the one to keep."""
     return near_duplicates.group_near_duplicates(read_parquet_table(spark, folder, "documents"), 3, 85)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability of the toxic label, learned without a held-out quarter of the documents."""
+    documents = read_parquet_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train(documents, read_parquet_table(spark, folder, "labels").where(~held_out))
+    judged = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.judge_toxicity(spark, F.col("text"), model).alias("found"))
+    return judged.select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC_SCORE).cast("int").alias("predicted"), "found.passages"
+    )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(read_parquet_table(spark, folder, "embeddings"), F.expr("vec_id % 20 = 0"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Counts and digests per conversation, read back from its formatted training windows."""
+    return chat_format.summarize(chat_format.format_windows(conversations))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without passages seen before, and the number of lines removed."""
+    return repeated_lines.remove_repeated_lines(read_parquet_table(spark, folder, "documents").select("doc_id", "text"), "n_removed")
