@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import byte_bpe, chat_format, decontamination, near_duplicates, neighbours, repeated_lines, toxicity
+from eventmart.llm import byte_bpe, chat_format, decontamination, main_text, near_duplicates, neighbours, repeated_lines, toxicity
 from eventmart.sources.tables import read_parquet_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -67,3 +67,8 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without passages seen before, and the number of lines removed."""
     return repeated_lines.remove_repeated_lines(read_parquet_table(spark, folder, "documents").select("doc_id", "text"), "n_removed")
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page and its length."""
+    return main_text.extract_main_text(read_parquet_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -138,6 +138,9 @@ class ToxicityModel:
 
 def calibrate(model: ToxicityModel, best: pd.DataFrame) -> None:
     """Fit the extreme-value and logistic parts to counts of (toxic, n_words, total, n)."""
+    if best.empty:
+        model.slope, model.intercept = 0.0, -3.0
+        return
     clean = best[(best["toxic"] == 0) & (best["total"] > 0)]
     if clean["n"].sum() >= 20:
         # Moments of the Gumbel distribution, once the growth with the text's length is taken off.

@@ -42,7 +42,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     shown = next(i for i, _, toxic, _ in rows if toxic and found[i].passages)
     passage = found[shown].passages[0]
     assert any(x in rows[shown][1][passage.start : passage.end].lower() for x in ("zorgle", "blafft", "quix"))
-    odd = spark.createDataFrame([(None,), ("",), ("...",), ("zorgle " * 30_000,)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("...",), ("aeio " * 30_000 + "zorgle blafft quixa quixe quixi",)], "text string")
     scores = [r.j.score for r in odd.select(toxicity.judge_toxicity(spark, F.col("text"), model).alias("j")).collect()]
     assert max(scores[:3]) < 0.3 <= scores[3] <= 1
 
