@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import byte_bpe, chat_format, decontamination, main_text, near_duplicates, neighbours, repeated_lines, toxicity
+from eventmart.llm import byte_bpe, chat_format, decontamination, main_text, near_duplicates, neighbours, personal_data, repeated_lines, toxicity
 from eventmart.sources.tables import read_parquet_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -72,3 +72,16 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page and its length."""
     return main_text.extract_main_text(read_parquet_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: certain personal data by kind, and all spans to redact."""
+    found = personal_data.find_personal_data(read_parquet_table(spark, folder, "documents"))
+    kinds = list(personal_data.PATTERNS)
+    base = personal_data.written_out(personal_data.all_spans(kinds))
+    return found.withColumn("further", F.array_sort("further")).select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(base.cast("binary"), 256).alias("base_sha256"),
+        personal_data.written_out(personal_data.all_spans([*kinds, "further"])).alias("spans"),
+    )
