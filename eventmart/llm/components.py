@@ -11,7 +11,7 @@ from eventmart import session
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back, which cuts its lineage."""
     path = session.scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

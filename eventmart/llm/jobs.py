@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import byte_bpe, chat_format, decontamination, main_text, near_duplicates, neighbours, personal_data, repeated_lines, toxicity
+from eventmart.llm import byte_bpe, chat_format, decontamination, language_model, main_text, near_duplicates, neighbours, personal_data, repeated_lines, toxicity
 from eventmart.sources.tables import read_parquet_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -85,3 +85,9 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(base.cast("binary"), 256).alias("base_sha256"),
         personal_data.written_out(personal_data.all_spans([*kinds, "further"])).alias("spans"),
     )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document, learned without a held-out tenth of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return language_model.score_documents(read_parquet_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out")))
