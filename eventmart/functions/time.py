@@ -7,6 +7,8 @@ UTC offset.  The offset is dropped and the wall-clock time kept; fractions are
 cut to microseconds; a date alone means midnight.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,3 +55,8 @@ def date_key(ts: Column) -> Column:
 def calendar_date(ts: Column) -> Column:
     """Calendar date of a zone-less time, as wall-clock time."""
     return ts.cast("date")
+
+
+def time_literal(value: dt.datetime | str | None) -> Column:
+    """A zone-less time as a column; going through text keeps the driver's own time zone out of it."""
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart import session as sessions
@@ -97,12 +96,15 @@ def _cube(spark: SparkSession, folder: str, keys: tuple[str, ...] = reports.CUBE
 
 
 def _shared_cube(spark: SparkSession, folder: str, keys: tuple[str, ...]) -> DataFrame:
-    """The count table kept on the executors, for jobs that read it several times.
+    """The count table written once for one call, for jobs that read it several times.
 
     Without it each branch would be optimized on its own and rescan the
-    events; the table is smaller than the events it summarizes.
+    events; the table is smaller than the events it summarizes.  It lies in
+    the checkpoint folder, so no later call can meet old figures.
     """
-    return _cube(spark, folder, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    cube = _cube(spark, folder, keys)
+    sessions.shared_dir(spark)
+    return cube.checkpoint()
 
 
 def activity_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,7 +309,8 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the warehouse, then recompute the five reports and headline figures; returns their sizes."""
-    return warehouse.refresh_reports(spark, _published(spark, folder)).sizes()
+    found = warehouse.refresh_reports(spark, _published(spark, folder))
+    return found.saved(sessions.scratch_path(spark, "reports")).sizes()
 
 
 def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ event and region, and a very active user costs one row, not millions.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,17 +67,12 @@ def activity_by_region_for(per_user: DataFrame, users: DataFrame) -> DataFrame:
 def region_share(activity: DataFrame) -> DataFrame:
     """Each region's fraction of total activity, in the report's order.
 
-    The total is one number computed by a global aggregate.  The report is
-    kept on the executors for the two passes, so nothing but that number
-    reaches the driver and no single task sees all regions.
+    The total is a scalar subquery of the same plan, so every evaluation
+    reads the input afresh.  Without any activity there are no rows.
     """
-    kept = activity.persist(StorageLevel.MEMORY_AND_DISK)
-    total = kept.agg(F.sum("activity")).first()[0]
-    if not total:
-        return kept.select("region", "activity", F.lit(None).cast("double").alias("share")).limit(0)
-    return kept.select(
-        "region", "activity", (F.col("activity").cast("double") / F.lit(float(total))).alias("share")
-    ).orderBy(F.desc("activity"), F.asc_nulls_last("region"))
+    total = activity.agg(F.sum("activity").cast("double")).scalar()
+    shares = activity.select("region", "activity", F.try_divide(F.col("activity").cast("double"), total).alias("share"))
+    return shares.where("share is not null").orderBy(F.desc("activity"), F.asc_nulls_last("region"))
 
 
 def daily_events(fact: DataFrame) -> DataFrame:

@@ -35,4 +35,4 @@ def raw_to_reports(
     report = staging.stage_events(raw, f"{work}/staging")
     warehouse.build_star_schema(staging.read_staging(spark, f"{work}/staging"), f"{work}/star")
     tables = warehouse.load_warehouse(spark, f"{work}/star", database, location=f"{work}/catalog")
-    return WarehouseRun(report, tables, warehouse.refresh_reports(spark, database))
+    return WarehouseRun(report, tables, warehouse.refresh_reports(spark, database).saved(f"{work}/reports"))

@@ -13,11 +13,12 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators import ingest
@@ -168,6 +169,26 @@ def list_layouts(files: list[str], layouts: DataFrame | dict | None, default: st
     return grouped
 
 
+def file_name() -> Column:
+    """Name of the file a row comes from; Spark encodes it as part of an address."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def parse_array_files(texts: DataFrame) -> DataFrame:
+    """Raw records of files read as whole texts, each one JSON array; blank files hold none.
+
+    The array is parsed as the only member of an object, so anything else in
+    the file, such as a second array or further lines, fails the job.
+    """
+    schema = f"struct<records:array<{RAW_EVENT.simpleString()}>>"
+    array = F.when(F.col("value").rlike(r"\S"), F.col("value")).otherwise("[]")
+    wrapped = F.from_json(F.concat(F.lit('{"records":'), array, F.lit("}")), schema, {"mode": "FAILFAST"})
+    return (
+        texts.select("value", file_name().alias("batch"))
+        .select(F.inline(wrapped["records"]), "batch")
+    )
+
+
 def read_raw_batches(
     spark: SparkSession,
     pattern: str,
@@ -180,16 +201,18 @@ def read_raw_batches(
     fields are ignored, missing ones are null.  A pattern matching no file,
     or a file that is not valid JSON in its layout, fails the job.
     """
-    files = spark.read.format("text").load(pattern).inputFiles()
+    # Listed paths are encoded as addresses; readers take them as they are named.
+    files = [unquote(path) for path in spark.read.format("text").load(pattern).inputFiles()]
     grouped = list_layouts(files, layouts, default_layout)
     parts = []
     for layout, paths in grouped.items():
         if not paths:
             continue
-        reader = spark.read.schema(RAW_EVENT).option("mode", "FAILFAST")
         if layout == ARRAY:
-            reader = reader.option("multiLine", "true")
-        parts.append(reader.json(paths).select(*RAW_EVENT.fieldNames(), F.col("_metadata.file_name").alias("batch")))
+            parts.append(parse_array_files(spark.read.text(paths, wholetext=True)))
+        else:
+            reader = spark.read.schema(RAW_EVENT).option("mode", "FAILFAST")
+            parts.append(reader.json(paths).select(*RAW_EVENT.fieldNames(), file_name().alias("batch")))
     return ingest.union_batches(*parts)
 
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventmart.functions.time import time_literal
 from eventmart.operators.joins import broadcast_if_small
 from eventmart.schemas import DEVICES, EVENT_TYPES
 
@@ -77,7 +78,7 @@ def synthetic_events(
     )
     row = F.col("id")
     age = _draw(seed, "age", row, max_age_days + 1)
-    event_time = F.lit(as_of).cast("timestamp_ntz") - F.make_interval(days=age.cast("int"))
+    event_time = time_literal(as_of) - F.make_interval(days=age.cast("int"))
     events = spark.range(0, num_events, numPartitions=num_partitions).select(
         _uuid_text(_digest(seed, "event", row)).alias("event_id"),
         F.substring(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import ingest
 from eventmart.schemas import RAW_EVENT
+from eventmart.sources import raw_json
 
 
 def raw_event_stream(
@@ -25,12 +26,14 @@ def raw_event_stream(
     for folder, multi_line in ((array_folder, True), (lines_folder, False)):
         if folder is None:
             continue
-        reader = spark.readStream.schema(RAW_EVENT).option("mode", "FAILFAST")
-        if multi_line:
-            reader = reader.option("multiLine", "true")
+        reader = spark.readStream
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        parts.append(reader.json(folder).select(*RAW_EVENT.fieldNames(), F.col("_metadata.file_name").alias("batch")))
+        if multi_line:
+            parts.append(raw_json.parse_array_files(reader.text(folder, wholetext=True)))
+        else:
+            records = reader.schema(RAW_EVENT).option("mode", "FAILFAST").json(folder)
+            parts.append(records.select(*RAW_EVENT.fieldNames(), raw_json.file_name().alias("batch")))
     if not parts:
         raise ValueError("give at least one landing folder")
     return ingest.union_batches(*parts)
