@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 # Split pattern that belongs to the published .tiktoken rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int64(2**62)
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 300_000
 ARRAY_CELLS = 30_000
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 
 
 def rank_file(name: str, folder: str | None = None) -> str:
