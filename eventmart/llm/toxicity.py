@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.llm.components import store
+
 # Most labelled documents that the model learns from, chosen by a hash of their id.
 MAX_LABELLED = 60_000
 # Feature slots: the size of the model, whatever the vocabulary.
@@ -60,11 +62,18 @@ def counted(counts: Counter) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["slot", "toxic", "clean"], dtype="int64")
 
 
-def log_odds(toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds ratio of each feature and its standard deviation; the Dirichlet prior expects it equally often in both labels."""
-    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    in_toxic, in_clean = toxic + PRIOR_COUNT * share, clean + PRIOR_COUNT * (1 - share)
-    return np.log(in_toxic / share) - np.log(in_clean / (1 - share)), np.sqrt(1 / in_toxic + 1 / in_clean)
+def word_weights(counts: DataFrame) -> DataFrame:
+    """(slot, weight) of the features whose log-odds ratio stands out from its standard deviation.
+
+    The Dirichlet prior expects a feature equally often in both labels, so a
+    feature that never occurred would weigh nothing.
+    """
+    toxic, clean = (n or 0 for n in counts.agg(F.sum("toxic"), F.sum("clean")).first())
+    share = (toxic + 1) / (toxic + clean + 2)
+    in_toxic, in_clean = F.col("toxic") + PRIOR_COUNT * share, F.col("clean") + PRIOR_COUNT * (1 - share)
+    ratio = F.log(in_toxic / share) - F.log(in_clean / (1 - share))
+    certain = F.abs(ratio) - CAUTION * F.sqrt(1 / in_toxic + 1 / in_clean)
+    return counts.select("slot", (F.signum(ratio) * certain).alias("weight"), certain.alias("certain")).where("certain > 0").drop("certain")
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -179,15 +188,17 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
     )
     texts = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", F.xxhash64("text").alias("text_id"))
-    distinct = texts.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).select("doc_id", "toxic").toPandas()
-    chosen = spark.createDataFrame(distinct.drop_duplicates("doc_id"), "doc_id bigint, toxic int")
+    distinct = texts.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    chosen = store(distinct.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labelled")
     labelled = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic", (F.expr("pmod(xxhash64(doc_id, 1), 4)") == 0).alias("fresh"))
 
-    counts = labelled.where("not fresh").mapInPandas(count_features, "slot bigint, toxic bigint, clean bigint").groupBy("slot").agg(F.sum("toxic"), F.sum("clean")).toPandas()
-    toxic, clean = np.zeros(SLOTS), np.zeros(SLOTS)
-    toxic[counts["slot"]], clean[counts["slot"]] = counts.iloc[:, 1], counts.iloc[:, 2]
-    ratio, deviation = log_odds(toxic, clean)
-    model = ToxicityModel(np.sign(ratio) * np.maximum(np.abs(ratio) - CAUTION * deviation, 0))
+    counts = labelled.where("not fresh").mapInPandas(count_features, "slot bigint, toxic bigint, clean bigint")
+    counts = store(counts.groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "features")
+    # Few features stand out; only these reach the driver.
+    telling = word_weights(counts).toPandas()
+    weights = np.zeros(SLOTS)
+    weights[telling["slot"].to_numpy(dtype=np.int64)] = telling["weight"]
+    model = ToxicityModel(weights)
     shared = spark.sparkContext.broadcast(model)
 
     def best_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
