@@ -316,11 +316,11 @@ def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
 def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     """Reload days batch by batch in landing order, then write all facts; returns rows per day."""
     t = _tables(spark, folder)
-    staged = ingest.stage(t.raw_events())
-    fact = model.fact_events(staged, "batch")
+    fact = model.fact_events(ingest.stage(t.raw_events()), "batch")
+    fact = incremental.write_by_batch(fact, sessions.scratch_path(spark, "fact-by-batch"))
     path = sessions.scratch_path(spark, "fact-by-day")
-    incremental.replay_day_reloads(fact, t.raw_batches(), path)
-    warehouse.write_fact_partitions(model.fact_events(staged), path)
+    incremental.reload_fact_days_by_batch(fact, t.raw_batches(), path)
+    warehouse.write_fact_partitions(fact.drop("batch"), path)
     return warehouse.partition_sizes(spark, path)
 
 

@@ -17,7 +17,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     The check is one counting job over ``df``; it is meant for lookups and
     listings, never for the large side of a join.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 # Largest key list turned into a literal IN filter (pushed to the file scan).
@@ -32,9 +32,8 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str, max_keys: int
     semi-join, broadcast when its size allows.
     """
     wanted = keys.select(F.col(keys.columns[0]).alias(column)).distinct()
-    few = wanted.limit(max_keys + 1).collect()
-    if len(few) <= max_keys:
-        values = [r[column] for r in few if r[column] is not None]
+    if wanted.count() <= max_keys:
+        values = [r[column] for r in wanted.collect() if r[column] is not None]
         return df.where(F.col(column).isin(values)) if values else df.limit(0)
     return df.join(broadcast_if_small(wanted), column, "left_semi").select(*df.columns)
 

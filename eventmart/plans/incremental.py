@@ -28,6 +28,8 @@ from eventmart.session import shared_dir
 
 FACT_COLUMNS = FACT_EVENTS.fieldNames()
 COMMITS = "_commits"
+# Row groups of facts sorted by batch: small, as a batch is what one read wants.
+BATCH_BLOCK_BYTES = 8 << 20
 
 
 def landing_order(batches: DataFrame) -> DataFrame:
@@ -40,13 +42,25 @@ def reload_fact_days_by_batch(fact_with_batch: DataFrame, batches: DataFrame, pa
 
     ``fact_with_batch`` holds fact columns plus ``batch``.  One write per
     batch, as a loader does when batches arrive one at a time; returns the
-    number of batches written.  ``replay_day_reloads`` reaches the same table
-    in one job.
+    number of batches written.  The rows should come from files sorted by
+    batch (``write_by_batch``), so that each write reads its own batch only.
+    ``replay_day_reloads`` reaches the same table in one job.
     """
-    names = [r["batch"] for r in landing_order(batches).orderBy("landed_at", "batch").select("batch").collect()]
-    for name in names:
-        write_fact_partitions(fact_with_batch.where(F.col("batch") == F.lit(name)).select(*FACT_COLUMNS), path)
-    return len(names)
+    written = 0
+    for row in landing_order(batches).orderBy("landed_at", "batch").select("batch").toLocalIterator():
+        write_fact_partitions(fact_with_batch.where(F.col("batch") == F.lit(row["batch"])).select(*FACT_COLUMNS), path)
+        written += 1
+    return written
+
+
+def write_by_batch(fact_with_batch: DataFrame, path: str) -> DataFrame:
+    """Write facts sorted by batch and read them back; a filter on ``batch`` then skips the other batches' data.
+
+    A large batch is split between tasks by its event ids.
+    """
+    ordered = fact_with_batch.repartitionByRange("batch", "event_id").sortWithinPartitions("batch")
+    ordered.write.option("parquet.block.size", BATCH_BLOCK_BYTES).parquet(path)
+    return fact_with_batch.sparkSession.read.schema(fact_with_batch.schema).parquet(path)
 
 
 def replay_day_reloads(fact_with_batch: DataFrame, batches: DataFrame, path: str) -> None:
@@ -146,7 +160,7 @@ def merge_fact_batches(
         winners = fresh
     else:
         kept = spark.read.parquet(_snapshot_path(target, previous)).select(*fresh.columns)
-        if fresh.limit(max_broadcast_ids + 1).count() <= max_broadcast_ids:
+        if fresh.count() <= max_broadcast_ids:
             # Incremental case: only ids of the new batches can change.  The
             # rest of the table streams through an anti-join against the
             # broadcast ids, with no shuffle of the table.

@@ -24,14 +24,16 @@ from eventmart.functions.time import calendar_date
 from eventmart.operators import ingest, reports
 
 WATERMARK_DELAY = "30 days"
-# Name of the per-micro-batch metric counting timed rows that reach the watermark.
-TIMED_ROWS = "timed_rows"
 
 
 def _staged(raw_stream: DataFrame) -> DataFrame:
     return ingest.stage(raw_stream)
 
 
+def _timed(raw_stream: DataFrame) -> DataFrame:
+    return _staged(raw_stream).where(F.col("timestamp").isNotNull())
+
+
 def events_by_type_counts(raw_stream: DataFrame) -> DataFrame:
     """Running count of staged events per event type."""
     return _staged(raw_stream).groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
@@ -58,12 +60,7 @@ def windowed_daily_counts(raw_stream: DataFrame, delay: str = WATERMARK_DELAY) -
     event time converts to Spark's timestamp type (which watermarks need)
     without shifting the wall-clock time.
     """
-    timed = (
-        _staged(raw_stream)
-        .where(F.col("timestamp").isNotNull())
-        .select(F.col("timestamp").cast("timestamp").alias("event_time"), "event_type")
-        .observe(TIMED_ROWS, F.count(F.lit(1)).alias("rows"))
-    )
+    timed = _timed(raw_stream).select(F.col("timestamp").cast("timestamp").alias("event_time"), "event_type")
     return (
         timed.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "1 day"), "event_type")
@@ -171,23 +168,27 @@ def read_windowed_counts(spark, target: str) -> DataFrame:
     )
 
 
-def _progress_metric(progress, name: str, field: str) -> int:
-    metrics = progress["observedMetrics"] if isinstance(progress, dict) else progress.observedMetrics
-    row = (metrics or {}).get(name)
-    if row is None:
-        return 0
-    return int(row[field] if not isinstance(row, dict) else row.get(field, 0))
+def start_timed_rows_stream(raw_stream: DataFrame, target: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Log the number of staged rows with a time, late ones included, of each micro-batch by epoch.
+
+    The log survives restarts and re-runs of a micro-batch.  ``once`` counts
+    what has landed so far and stops.
+    """
+    log = _update_writer(target)
+    writer = (
+        _timed(raw_stream).select("timestamp").writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: log(batch.agg(F.count(F.lit(1)).alias("rows")), batch_id))
+    )
+    return (writer.trigger(availableNow=True) if once else writer).start()
 
 
-def dropped_late_rows(query: StreamingQuery, counts: DataFrame) -> int:
-    """Timed rows the watermark dropped as late since the query started.
+def dropped_late_rows(timed_rows: DataFrame, counts: DataFrame) -> int:
+    """Number of rows that the watermark dropped as late.
 
-    Every timed row that reaches the watermark is either counted in a window
-    or dropped, so the dropped number is the rows observed entering the
-    aggregation (a metric of each micro-batch) minus the rows counted in
-    ``counts`` (the current result, see ``read_windowed_counts``).  Spark's
-    own state-operator metric counts partially aggregated rows, not events.
+    Every row with a time is either counted in a window or dropped, so this is
+    the total of ``timed_rows`` (the log of ``start_timed_rows_stream``) minus
+    the rows in ``counts`` (see ``read_windowed_counts``).  It is exact once
+    both streams have read the same files.
     """
-    seen = sum(_progress_metric(p, TIMED_ROWS, "rows") for p in query.recentProgress)
-    counted = counts.agg(F.sum("events")).first()[0] or 0
-    return seen - int(counted)
+    seen = timed_rows.agg(F.sum("rows")).first()[0] or 0
+    return int(seen) - int(counts.agg(F.sum("events")).first()[0] or 0)

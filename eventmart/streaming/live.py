@@ -42,6 +42,10 @@ class LiveDashboard:
             return dashboards.read_windowed_counts(self.spark, self.path(figure))
         return self.spark.read.parquet(self.path(figure))
 
+    def late_rows(self) -> int:
+        """Rows that the windowed daily counts dropped as late."""
+        return dashboards.dropped_late_rows(self.read("timed_rows"), self.read("windowed_daily_events"))
+
 
 def start_live_dashboard(
     spark: SparkSession,
@@ -71,6 +75,7 @@ def start_live_dashboard(
         "windowed_daily_events": dashboards.start_windowed_stream(
             dashboards.windowed_daily_counts(stream()), f"{out}/windowed_daily_events", f"{cp}/windowed_daily_events"
         ),
+        "timed_rows": dashboards.start_timed_rows_stream(stream(), f"{out}/timed_rows", f"{cp}/timed_rows"),
         "activity_by_region": dashboards.start_snapshot_stream(
             dashboards.activity_cube(stream(), ("region",)),
             f"{out}/activity_by_region",
