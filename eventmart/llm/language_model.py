@@ -3,7 +3,7 @@
 Word counts cover all training documents.  The network predicts the class of
 the next word, and within its class the word; all rarer words form one more
 class, where counts decide.  It is trained in numpy by truncated
-backpropagation on a sample, by several tasks whose weights are averaged.
+backpropagation on all training documents, in shards whose weights are averaged.
 Documents are scored side by side in lanes, and the state is carried from one
 window of a document to the next.
 """
@@ -25,8 +25,8 @@ from eventmart.llm.components import store
 HIDDEN, CLASSES, CLASS_WORDS = 20, 24, 32
 FREQUENT = CLASSES * CLASS_WORDS
 SCORE_LANES, TRAIN_LANES, WINDOW = 512, 32, 16
-# Training documents of the network (the counts use all), tasks that share them, and averaging rounds.
-SAMPLE_DOCUMENTS, TRAINERS, ROUNDS, RATE = 3000, 6, 3, 0.01
+# Averaging rounds, each over all training documents, and the tokens from which a shard is full.
+ROUNDS, RATE, SHARD_TOKENS = 3, 0.01, 1_000_000
 # Characters that one task scores at once.
 BLOCK_CHARS = 16_000_000
 END = 0
@@ -210,30 +210,38 @@ def frequent_ids(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.where(words[order[at]] == tokens, order[at], FREQUENT)
 
 
-def improve_shard(shared: Broadcast, words: np.ndarray):
-    """Trains the broadcast weights on one shard; returns them as one array, with the number of tokens."""
+def improve_shards(shared: Broadcast, words: np.ndarray):
+    """Trains the broadcast weights on each shard of a task's documents; yields them as one array, with the number of tokens."""
 
-    def improve(rows: pd.DataFrame) -> pd.DataFrame:
-        tokens = [tokens_of(text) for text in rows["text"]]
-        targets = frequent_ids(words, np.concatenate(tokens))
-        better = train_shard(shared.value, targets, np.array([len(x) for x in tokens]))
-        return pd.DataFrame({"size": [float(len(targets))], "weights": [np.concatenate([x.ravel() for x in better.values()]).astype(float)]})
+    def improved(targets: list[np.ndarray]) -> pd.DataFrame:
+        better = train_shard(shared.value, np.concatenate(targets), np.array([len(x) for x in targets]))
+        return pd.DataFrame({"size": [float(sum(map(len, targets)))], "weights": [np.concatenate([x.ravel() for x in better.values()])]})
+
+    def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        targets, filled = [], 0
+        for batch in batches:
+            for text in batch["text"]:
+                targets.append(frequent_ids(words, tokens_of(text)).astype(np.int16))
+                filled += len(targets[-1])
+                if filled >= SHARD_TOKENS:
+                    yield improved(targets)
+                    targets, filled = [], 0
+        if targets:
+            yield improved(targets)
 
     return improve
 
 
 def train(docs: DataFrame, words: np.ndarray, counts: np.ndarray, rare: float) -> dict:
-    """Train on at most SAMPLE_DOCUMENTS of ``docs`` (doc_id, text), chosen by a hash of their id."""
+    """Train on every text of ``docs``; the number of shards grows with them, what is collected does not."""
     spark, weights = docs.sparkSession, new_weights(np.pad(counts, (0, FREQUENT - len(counts))), rare)
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = docs.join(F.broadcast(chosen.distinct()), "doc_id").withColumn("shard", F.expr(f"pmod(xxhash64(doc_id, 1), {TRAINERS})"))
-    sample = store(sample.select("shard", "text"), "sample")
     for _ in range(ROUNDS):
-        improve = improve_shard(spark.sparkContext.broadcast(weights), words)
-        found = sample.groupBy("shard").applyInPandas(improve, "size double, weights array<double>").toPandas()
-        if found.empty:
+        improve = improve_shards(spark.sparkContext.broadcast(weights), words)
+        found = docs.select("text").mapInPandas(improve, "size double, weights array<float>").select("size", F.posexplode("weights").alias("at", "weight"))
+        mean = found.groupBy("at").agg((F.sum(F.col("size") * F.col("weight")) / F.sum("size")).alias("mean")).toPandas().sort_values("at")["mean"]
+        if mean.empty:
             break
-        mean, at = np.average(np.stack(found["weights"]), axis=0, weights=found["size"]).astype(np.float32), 0
+        mean, at = mean.to_numpy(dtype=np.float32), 0
         for name, value in weights.items():
             weights[name] = mean[at : at + value.size].reshape(value.shape)
             at += value.size
