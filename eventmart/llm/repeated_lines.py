@@ -1,28 +1,66 @@
 """Removing passages that other documents, or the same one, have shown before.
 
-Texts are cut into lines; long lines are wrapped, at sentence ends where
-possible, so that a long paragraph counts as several lines and wraps alike
-wherever it stands.  Every three consecutive lines form a window.  A window
+Texts are cut into lines; long lines are wrapped where a hash of the words is
+lowest among its neighbours, so that a long passage counts as several lines
+and wraps alike wherever in a line it stands.  Every three consecutive lines form a window.  A window
 seen more than once keeps its first occurrence, in order of document id and
 position; the lines that later occurrences cover are removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
-# A line has at most 16 words and may end with a sentence from 8 words on; blanks before a line break belong to it.
-WORD = r"[^\S\n]*+\S++"
-LINE = rf"(?:{WORD}){{8,16}}?(?<=[.!?])[^\S\n]*+\n?+|(?:{WORD}){{1,16}}+[^\S\n]*+\n?+|[^\S\n]*+\n|[^\S\n]++"
+LINE = r"[^\n]*+\n|[^\n]++"
+# Lines of more words are wrapped, into pieces of at most as many.
+LINE_WORDS = 16
+# Scripts without spaces count by character, as do other characters that 200 more follow without a space.
+DENSE = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
+WORD = rf"\s*+(?:[{DENSE}]|\S(?=\S{{200}})|[^\s{DENSE}]++)(?:\s++\z)?+|\s++"
+# A wrapped line ends where no hash is lower within so many words, or characters of dense text.
+REACH, DENSE_REACH = 3, 9
 # Size of the table that tells documents to change from the others; it bounds what is broadcast.
 SLOTS = 1 << 20
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def wrap(line: Column) -> Column:
+    """A long line in pieces, whose ends depend on the words around them only."""
+
+    def pieces(words: Column, hashes: Column, reach: Column, most: Column) -> Column:
+        near = lambda at: F.slice(hashes, at - reach + 1, 2 * reach + 1)
+        lowest = lambda at: (hashes[at] < hashes[at - 1]) & (hashes[at] <= hashes[at + 1]) & (F.array_position(near(at), F.array_min(near(at))) == reach + 1)
+        ends = F.when(F.size(words) > 2 * reach, F.filter(F.sequence(reach, F.size(words) - 1 - reach), lowest)).otherwise(F.expr("cast(array() as array<int>)"))
+        starts = F.concat(F.array(F.lit(0)), F.transform(ends, lambda at: at + 1))
+        spans = F.arrays_zip(starts.alias("start"), F.concat(ends, F.array(F.size(words) - 1)).alias("last"))
+        cut = lambda span: F.transform(
+            F.sequence(span["start"], span["last"], most), lambda at: F.array_join(F.slice(words, at + 1, F.least(most, span["last"] - at + 1)), "")
+        )
+        return F.flatten(F.transform(spans, cut))
+
+    def wrapped(words: Column) -> Column:
+        own = F.transform(words, lambda word: F.xxhash64(F.trim(word)))
+        pairs = lambda own: F.transform(own, lambda x, at: F.xxhash64(x, own[F.greatest(at - 1, F.lit(0))]))
+        dense = F.size(words) * 2 > F.length(line)
+        reach, most = F.when(dense, DENSE_REACH).otherwise(REACH), F.when(dense, 3 * LINE_WORDS).otherwise(LINE_WORDS)
+        return F.when(F.size(words) <= most, F.array(line)).otherwise(
+            bind(bind(own, pairs), lambda hashes: bind(F.struct(reach.alias("reach"), most.alias("most")), lambda x: pieces(words, hashes, x["reach"], x["most"])))
+        )
+
+    return bind(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), wrapped)
+
+
 def wrap_lines(text: Column) -> Column:
     """The lines of a text, with their white space: joined, they give the text back."""
-    return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(LINE), F.lit(0)), wrap))
 
 
 def repeated_windows(lines: DataFrame) -> DataFrame:

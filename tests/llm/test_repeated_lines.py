@@ -43,6 +43,20 @@ def test_matches_one_pass_model(spark):
     assert {(r.lines, r["at"]) for r in found.collect()} == {("kept", 1)}
 
 
+def test_passage_is_found_wherever_in_a_line_it_stands(spark):
+    draw = random.Random(2)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(5))
+    character = lambda: chr(draw.randrange(0x4E00, 0x9000))
+    for space, size, make in ((" ", 60, word), ("", 200, character)):
+        passages = [[make() for _ in range(size)] for _ in range(12)]
+        texts = [space.join([*(make() for _ in range(before)), *words, *(make() for _ in range(9))]) for before in (3, 5, 14) for words in passages]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        found = {row.doc_id: row.text for row in repeated_lines.remove_repeated_lines(docs).collect()}
+        for i, text in enumerate(texts):
+            assert found[i] == text if i < 12 else len(found[i]) < 0.7 * len(text)
+            assert found[i].startswith(text[:3]) and found[i].endswith(text[-3:])
+
+
 def test_long_text_and_empty_table(spark):
     text = "word " * 200_000 + "\n" * 5000
     docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
