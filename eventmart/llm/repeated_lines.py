@@ -2,9 +2,10 @@
 
 Texts are cut into lines; long lines are wrapped where a hash of the words is
 lowest among its neighbours, so that a long passage counts as several lines
-and wraps alike wherever in a line it stands.  Every three consecutive lines form a window.  A window
-seen more than once keeps its first occurrence, in order of document id and
-position; the lines that later occurrences cover are removed.
+and wraps alike wherever in a line it stands.  Blank lines do not count.
+Every three consecutive lines form a window.  A window seen more than once
+keeps its first occurrence, in order of document id and position; the lines
+that later occurrences cover are removed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
-LINE = r"[^\n]*+\n|[^\n]++"
+# Blank lines belong to the line after them, and at the end of a text to the last one.
+BLANK = r"\s\p{Z}"
+LINE = rf"[{BLANK}]*+[^{BLANK}][^\n]*+(?:[{BLANK}]++\z)?+|[{BLANK}]++"
 # Lines of more words are wrapped, into pieces of at most as many.
 LINE_WORDS = 16
 # Scripts without spaces count by character, as do other characters that 200 more follow without a space.

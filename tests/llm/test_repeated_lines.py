@@ -57,6 +57,15 @@ def test_passage_is_found_wherever_in_a_line_it_stands(spark):
             assert found[i].startswith(text[:3]) and found[i].endswith(text[-3:])
 
 
+def test_blank_lines_do_not_count(spark):
+    texts = [f"Text {i} begins.\n\nReferences\n\u00a0\n\nIt ends with {i}.\n\n" for i in range(3)]
+    shared = "\n\nOne line.\n\nAnother line.\n \nA third line."
+    texts += [f"Before {i}.{shared}\n\nAfter {i}." for i in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = [row.text for row in repeated_lines.remove_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert found == [*texts[:4], "Before 1.\n\nAfter 1."]
+
+
 def test_long_text_and_empty_table(spark):
     text = "word " * 200_000 + "\n" * 5000
     docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
