@@ -33,6 +33,8 @@ PRIOR_COUNT = 2.0
 CAUTION, WORD_COST = 2.0, 0.5
 # Keeps a weak word from standing out only because little else is said.
 SHORT_TEXT = 50
+# A word that was said at most so many words before is no new evidence.
+REPEAT_WORDS = 50
 CACHED_WORDS = 500_000
 WORD = re.compile(r"[^\W_]+")
 RESULT = "struct<score:double,passages:array<struct<start:int,end:int,significance:double>>>"
@@ -115,10 +117,11 @@ class ToxicityModel:
         for word in set(words).difference(self.known):
             self.known[word] = self.word_score(word)
         scores = np.fromiter(map(self.known.__getitem__, words), dtype=np.float64, count=len(words))
-        # Saying a word again is no new evidence.
-        position = dict(zip(reversed(words), range(len(words) - 1, -1, -1), strict=True))
-        again = np.ones(len(words), dtype=bool)
-        again[list(position.values())] = False
+        last, again = {}, np.zeros(len(words), dtype=bool)
+        for at, word in enumerate(words):
+            if at - last.get(word, at - REPEAT_WORDS - 1) <= REPEAT_WORDS:
+                again[at] = True
+            last[word] = at
         return np.where(again, np.minimum(scores, -WORD_COST), scores)
 
     def significance(self, total: np.ndarray | float, n_words: np.ndarray | int) -> np.ndarray | float:

@@ -47,6 +47,20 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert max(scores[:3]) < 0.3 <= scores[3] <= 1
 
 
+def test_later_passages_with_the_same_words_are_found():
+    # Made-up words stand in for insults.
+    weights = np.zeros(toxicity.SLOTS)
+    insults = ["zorgle", "blafft", "quix"]
+    weights[[toxicity.slots_of(word)[-1] for word in insults]] = 5.0
+    model, filler = toxicity.ToxicityModel(weights), " ".join(f"w{i}" for i in range(80))
+    passage = " ".join(insults)
+    twice = f"{passage} {filler} {passage}"
+    assert [twice[x["start"] : x["end"]] for x in model.judge(twice)[1]] == [passage, passage]
+    singly = " ".join(f"{word} {filler}" for word in insults)
+    assert model.judge(f"{singly} {passage}")[0] > 0.9 > 0.5 > model.judge(singly)[0]
+    assert model.judge(f"{filler} zorgle zorgle zorgle")[0] < 0.5
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id bigint, text string")
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
