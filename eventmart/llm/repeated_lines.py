@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.llm.components import store
+
 WINDOW_LINES = 3
 # Blank lines belong to the line after them, and at the end of a text to the last one.
 BLANK = r"\s\p{Z}"
@@ -96,9 +98,8 @@ def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFr
     empty texts; a text may end up empty.  Rows that repeat both id and text
     are one document and get the same text; a null id comes after all others.
     """
-    rows = docs.select(
-        F.struct("*").alias("row"), F.col("doc_id"), F.xxhash64("text").alias("text_id"), wrap_lines(F.coalesce("text", F.lit(""))).alias("lines")
-    )
+    # Wrapping costs most, so it is done once; the lines stand for the text.
+    rows = store(docs.select(F.struct("*").dropFields("text").alias("row"), F.col("doc_id"), F.xxhash64("text").alias("text_id"), wrap_lines(F.col("text")).alias("lines")), "lines")
     runs = covered_runs(repeated_windows(rows.select("doc_id", "text_id", "lines")))
     # Only documents that may change meet the runs in a join; a table of bounded size tells them apart.
     slot = F.expr(f"pmod(text_id, {SLOTS})")
@@ -110,10 +111,10 @@ def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFr
         marked.where("hit").alias("m").join(runs.alias("r"), [F.col(f"m.{name}").eqNullSafe(F.col(f"r.{name}")) for name in same], "left")
         .select("row", "lines", "runs").withColumn("rest", F.when(F.col("runs").isNotNull(), rest))
     )
-    cut = F.when(F.col("rest").isNotNull(), F.array_join("rest", "")).otherwise(F.col("row.text"))
+    cut = F.array_join(F.coalesce("rest", "lines"), "")
     n_cut = F.coalesce(F.size("lines") - F.size(F.coalesce("rest", "lines")), F.lit(0)).cast("bigint")
     both = changed.select("row", cut.alias("cut"), n_cut.alias("n_cut")).union(
-        marked.where("hit is null").select("row", F.col("row.text"), F.lit(0).cast("bigint"))
+        marked.where("hit is null").select("row", F.array_join("lines", ""), F.lit(0).cast("bigint"))
     )
     columns = [F.col("cut").alias(name) if name == "text" else F.col("row").getField(name).alias(name) for name in docs.columns]
     return both.select(*columns, *([F.col("n_cut").alias(removed)] if removed else []))
