@@ -1,19 +1,19 @@
 """Main text of web pages, by what the pages of a host have in common.
 
-The pages of a host share a layout.  Each page scores its containers by the
-text they hold outside links and page furniture, and votes with that score
-for their generalised path of tags and classes.  The host's winning path then
-says, on every page, which container is the article.
+The pages of a host share a layout.  Their text is summed by the generalised
+path of tags and classes it stands in.  The path that scores best by text
+outside links and page furniture says on every page of the host which container
+is the article.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -35,6 +35,8 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav(?:bar|igation)?"
     r"|newsletter|notice|pagination|popup|promo(?:ted|tion)?|related|replies|respond|share|sharing|sidebar|signup|skip|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[^a-z])"
 )
+# Ends the path of a container with such a name.
+MARK = " !"
 SPACE = re.compile(r"\s+")
 
 
@@ -82,11 +84,13 @@ class Page(HTMLParser):
         _, container, hidden = self.current()
         values = {name: value or "" for name, value in attrs}
         names = f"{values.get('class', '')} {values.get('id', '')}".lower()
-        hidden = hidden or tag in FURNITURE or "hidden" in values or tag not in ("html", "body") and bool(FURNITURE_NAMES.search(names))
+        marked = tag not in ("html", "body") and bool(FURNITURE_NAMES.search(names))
+        # Containers may be named after what they surround, so the host's pages decide about them.
+        hidden = hidden or tag in FURNITURE or "hidden" in values or marked and tag not in CONTAINERS
         if tag in CONTAINERS:
             # Numbers in class names differ from page to page.
-            classes = ".".join(sorted(re.sub(r"\d+", "0", values.get("class", "").lower()).split()))
-            self.paths.append(f"{self.paths[container]}/{tag}{'.' if classes else ''}{classes}")
+            classes = ".".join(sorted(re.sub(r"\d+", "0", values.get("class", "").lower().replace("/", ".")).split()))
+            self.paths.append(f"{self.paths[container]}/{tag}{'.' if classes else ''}{classes}{MARK if marked else ''}")
             self.parents.append(container)
             container = len(self.paths) - 1
         self.open.append((tag, container, hidden))
@@ -104,43 +108,73 @@ class Page(HTMLParser):
             if any(tag == "a" for tag, *_ in self.open):
                 self.linked += len(data)
 
-    def scores(self) -> dict[str, float]:
-        """Score of each path: text outside links, halved with every container between it and the path."""
-        found: dict[str, float] = {}
+    def sums(self) -> dict[str, tuple[float, float, float]]:
+        """By path of the innermost container: score, text outside links, and text in links."""
+        found: dict[str, tuple[float, float, float]] = {}
         for container, text, linked in self.blocks:
-            value = float(max(len(text) - 2 * linked, 0))
-            while value >= 1:
-                path = self.paths[container]
-                found[path] = found.get(path, 0.0) + value
-                if not container:
-                    break
-                container, value = self.parents[container], value / 2
+            linked = min(linked, len(text))
+            score, plain, links = found.get(self.paths[container], (0.0, 0.0, 0.0))
+            found[self.paths[container]] = (score + max(len(text) - 2 * linked, 0), plain + len(text) - linked, links + linked)
         return found
 
-    def text(self, path: str | None) -> str:
-        """Blocks in containers of the path; of the best container if the page has none."""
+    def text(self, path: str | None, shown: Collection[str]) -> str:
+        """Blocks in containers of the path, without marked ones that are not ``shown``; by the page's own layout if it lacks the path."""
         if path not in self.paths:
-            scores = self.scores()
-            path = max(sorted(scores), key=scores.get, default="")
-        inside = [path == own for own in self.paths]
+            path, shown = choose(self.sums())
+        inside, hidden = [path == own for own in self.paths], [own.endswith(MARK) and own not in shown for own in self.paths]
         for at in range(1, len(inside)):
             inside[at] |= inside[self.parents[at]]
-        return "\n".join(text for container, text, _ in self.blocks if inside[container])
-
-
-def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(host, path, score): the votes of a batch of pages, summed by host."""
+            hidden[at] |= hidden[self.parents[at]]
+        return "\n".join(text for container, text, _ in self.blocks if inside[container] and not hidden[container])
+
+
+def around(path: str) -> Iterator[str]:
+    """A path and those of the containers around it, innermost first."""
+    while path:
+        yield path
+        path = path[: path.rindex("/")]
+    yield ""
+
+
+def choose(sums: dict[str, tuple[float, float, float]]) -> tuple[str, list[str]]:
+    """The article's path, and the marked paths that are no furniture: those with most of the text outside links."""
+    held: dict[str, float] = {}
+    for path, (_, plain, _) in sums.items():
+        for outer in around(path):
+            if outer.endswith(MARK):
+                held[outer] = held.get(outer, 0.0) + plain
+    total = sum(plain for _, plain, _ in sums.values())
+    shown = sorted(path for path, plain in held.items() if plain > total / 2)
+    hidden = held.keys() - set(shown)
+    scores: dict[str, float] = {}
+    for path, (score, *_) in sums.items():
+        if hidden and not hidden.isdisjoint(around(path)):
+            continue
+        for outer in around(path):
+            scores[outer] = scores.get(outer, 0.0) + score
+            score /= 2
+    best = max(sorted(scores), key=scores.get, default="")
+    return best, shown
+
+
+def sum_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(host, path, score, plain, links): the texts of a batch of pages, summed by host and path."""
     for batch in batches:
-        found: dict[tuple[str, str], float] = {}
+        found: dict[tuple[str, str], tuple[float, float, float]] = {}
         for host, html in zip(batch["host"], batch["html"], strict=True):
-            for path, score in Page(html or "").scores().items():
-                found[host, path] = found.get((host, path), 0.0) + score
-        yield pd.DataFrame([(*key, score) for key, score in found.items()], columns=["host", "path", "score"])
+            for path, own in Page(html or "").sums().items():
+                found[host, path] = tuple(map(sum, zip(found.get((host, path), (0.0, 0.0, 0.0)), own, strict=True)))
+        yield pd.DataFrame([(*key, *own) for key, own in found.items()], columns=["host", "path", "score", "plain", "links"])
+
+
+def choose_for_host(rows: pd.DataFrame) -> pd.DataFrame:
+    path, shown = choose({row.path: (row.score, row.plain, row.links) for row in rows.itertuples()})
+    return pd.DataFrame({"host": [rows["host"].iloc[0]], "path": [path], "shown": [shown]})
 
 
 @F.pandas_udf(StringType())
-def text_at(html: pd.Series, path: pd.Series) -> pd.Series:
-    return pd.Series([Page(page or "").text(where) for page, where in zip(html, path, strict=True)], dtype=object)
+def text_at(html: pd.Series, path: pd.Series, shown: pd.Series) -> pd.Series:
+    return pd.Series([Page(page or "").text(*where) for page, *where in zip(html, path, shown, strict=True)], dtype=object)
 
 
 def host_of(url: Column) -> Column:
@@ -154,10 +188,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The text holds the article's blocks in page order, one per line, with
     character references decoded and white space inside a block reduced to
     single spaces.  Pages without html or article text have an empty text.
-    Pages without a usable address vote together; rows that repeat stay.
+    Pages without a usable address count as one host; rows that repeat stay.
     """
     rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    votes = rows.select("host", "html").mapInPandas(vote, "host string, path string, score double").groupBy("host", "path").agg(F.sum("score").alias("score"))
-    first = Window.partitionBy("host").orderBy(F.desc("score"), "path")
-    winners = votes.withColumn("rank", F.row_number().over(first)).where("rank = 1").select("host", "path")
-    return rows.join(winners, "host", "left").select("page_id", "url", text_at("html", "path").alias("text"))
+    sums = rows.select("host", "html").mapInPandas(sum_texts, "host string, path string, score double, plain double, links double")
+    sums = sums.groupBy("host", "path").agg(*(F.sum(name).alias(name) for name in ("score", "plain", "links")))
+    chosen = sums.groupBy("host").applyInPandas(choose_for_host, "host string, path string, shown array<string>")
+    return rows.join(chosen, "host", "left").select("page_id", "url", text_at("html", "path", "shown").alias("text"))

@@ -29,5 +29,13 @@ def test_article_is_found_in_every_layout(spark):
     assert {i: text for i, text in found} == expected
 
 
+def test_wrappers_named_after_furniture_keep_their_article(spark):
+    wrappers = ['<div class="content-sidebar-wrap">', '<div class="site has-sidebar">', '<article class="post comments-open">']
+    page = "{}<p>The article of page {} is told here at length.</p><div class=sidebar>Other news</div>"
+    rows = [(i, f"http://s{i % 3}.example/{i}", page.format(wrappers[i % 3], i), None) for i in range(9)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: f"The article of page {i} is told here at length." for i in range(9)}
+
+
 def test_empty_table(spark):
     assert main_text.extract_main_text(spark.createDataFrame([], SCHEMA)).collect() == []
