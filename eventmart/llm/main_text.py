@@ -2,8 +2,8 @@
 
 The pages of a host share a layout.  Their text is summed by the generalised
 path of tags and classes it stands in.  The path that scores best by text
-outside links and page furniture says on every page of the host which container
-is the article.
+outside links and page furniture, widened to the containers around it that add
+mostly such text, says on every page of the host which container is the article.
 """
 
 from __future__ import annotations
@@ -147,14 +147,24 @@ def choose(sums: dict[str, tuple[float, float, float]]) -> tuple[str, list[str]]
     shown = sorted(path for path, plain in held.items() if plain > total / 2)
     hidden = held.keys() - set(shown)
     scores: dict[str, float] = {}
-    for path, (score, *_) in sums.items():
+    inside: dict[str, tuple[float, float]] = {}
+    for path, (score, plain, links) in sums.items():
         if hidden and not hidden.isdisjoint(around(path)):
             continue
         for outer in around(path):
             scores[outer] = scores.get(outer, 0.0) + score
+            before = inside.get(outer, (0.0, 0.0))
+            inside[outer] = (before[0] + plain, before[1] + links)
             score /= 2
     best = max(sorted(scores), key=scores.get, default="")
-    return best, shown
+    last = best
+    for outer in around(best):
+        plain, links = (x - y for x, y in zip(inside.get(outer, (0.0, 0.0)), inside.get(last, (0.0, 0.0)), strict=True))
+        if links > plain:
+            break
+        if plain > 0:
+            last = outer
+    return last, shown
 
 
 def sum_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -37,5 +37,12 @@ def test_wrappers_named_after_furniture_keep_their_article(spark):
     assert found == {i: f"The article of page {i} is told here at length." for i in range(9)}
 
 
+def test_article_in_several_containers_is_whole(spark):
+    page = "<div class=links><a href=x>Read another page of this site</a></div><article><h1>Title {0}</h1><p>Lead</p><div class=body>{1}</div><div class=more>Rest {0}</div></article>"
+    rows = [(i, f"http://s.example/{i}", page.format(i, "long text " * 30), None) for i in range(4)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: f"Title {i}\nLead\n{('long text ' * 30).strip()}\nRest {i}" for i in range(4)}
+
+
 def test_empty_table(spark):
     assert main_text.extract_main_text(spark.createDataFrame([], SCHEMA)).collect() == []
