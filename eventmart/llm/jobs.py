@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import byte_bpe, chat_format, decontamination, language_model, main_text, near_duplicates, neighbours, personal_data, repeated_lines, toxicity
+from eventmart.llm import byte_bpe, chat_format, decontamination, language_model, main_text, near_duplicates, neighbours, personal_data, repeated_lines, token_counts, toxicity
 from eventmart.sources.tables import read_parquet_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 TOXIC_SCORE = 0.3
+TOKEN_LIMIT = 4096
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +93,11 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document, learned without a held-out tenth of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return language_model.score_documents(read_parquet_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out")))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training window."""
+    n_tokens = token_counts.count_tokens(spark, F.col("text"), token_counts.model_file(PIECE_MODEL))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = read_parquet_table(spark, folder, "documents").select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
