@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import byte_bpe, chat_format, decontamination, language_model, main_text, near_duplicates, neighbours, personal_data, repeated_lines, token_counts, toxicity
+from eventmart.llm import byte_bpe, chat_format, clusters, collocations, decontamination, language_model, main_text, near_duplicates, neighbours, personal_data, repeated_lines, token_counts, toxicity
 from eventmart.sources.tables import read_parquet_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -101,3 +101,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     counted = read_parquet_table(spark, folder, "documents").select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to five words in each language, with their exact counts."""
+    return collocations.find_collocations(read_parquet_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, its distance to the centroid, and how tight the clusters are."""
+    return clusters.cluster_vectors(read_parquet_table(spark, folder, "embeddings"))
