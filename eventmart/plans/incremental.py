@@ -13,12 +13,14 @@ batch again, or resuming after a stop, can never change the outcome.
   the batches each snapshot added; the latest logged snapshot is the table,
   so a stopped run leaves at most an unlogged snapshot that the next run
   replaces, and resumes from the first batch not yet merged.
+  ``withdraw_fact_batches`` takes faulty batches back out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
 from eventmart.operators import ingest
 from eventmart.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, restrict_to_keys
@@ -28,6 +30,8 @@ from eventmart.session import shared_dir
 
 FACT_COLUMNS = FACT_EVENTS.fieldNames()
 COMMITS = "_commits"
+# What a snapshot of the merged table knows about each version of an event.
+VERSION_FIELDS = [StructField("landed_at", TimestampNTZType()), StructField("batch", StringType()), StructField("current", BooleanType())]
 # Row groups of facts sorted by batch: small, as a batch is what one read wants.
 BATCH_BLOCK_BYTES = 8 << 20
 
@@ -93,7 +97,7 @@ def replay_day_reloads(fact_with_batch: DataFrame, batches: DataFrame, path: str
 
 
 def _commit_log(spark: SparkSession, target: str) -> DataFrame:
-    schema = "snapshot bigint, batch string, landed_at timestamp_ntz"
+    schema = "snapshot bigint, batch string, landed_at timestamp_ntz, withdrawn boolean"
     try:
         return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/{COMMITS}")
     except Exception as error:
@@ -102,7 +106,7 @@ def _commit_log(spark: SparkSession, target: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _snapshot_path(target: str, snapshot: int) -> str:
+def snapshot_path(target: str, snapshot: int) -> str:
     return f"{target.rstrip('/')}/snapshot={snapshot:08d}"
 
 
@@ -111,24 +115,60 @@ def current_snapshot(spark: SparkSession, target: str) -> int | None:
     return _commit_log(spark, target).agg(F.max("snapshot")).first()[0]
 
 
+def read_versions(spark: SparkSession, target: str, snapshot: int) -> DataFrame:
+    """Every version of every event in a snapshot; the partition column ``current`` marks the one that counts."""
+    schema = StructType([*FACT_EVENTS.fields, *VERSION_FIELDS])
+    return spark.read.schema(schema).parquet(snapshot_path(target, snapshot)).select(*schema.fieldNames())
+
+
 def read_merged_facts(spark: SparkSession, target: str) -> DataFrame:
     """The merged fact table as of its latest committed snapshot."""
     snapshot = current_snapshot(spark, target)
     if snapshot is None:
         return spark.createDataFrame([], FACT_EVENTS)
-    return spark.read.parquet(_snapshot_path(target, snapshot)).select(*FACT_COLUMNS)
+    return read_versions(spark, target, snapshot).where("current").select(*FACT_COLUMNS)
+
+
+def _commit(versions: DataFrame, target: str, snapshot: int, batches: DataFrame, withdrawn: bool) -> None:
+    """Write a snapshot, then log it with the batches it took in or took out."""
+    versions.write.mode("overwrite").partitionBy("current").parquet(snapshot_path(target, snapshot))
+    (
+        batches.select(F.lit(snapshot).cast("bigint").alias("snapshot"), "batch", "landed_at", F.lit(withdrawn).alias("withdrawn"))
+        .write.mode("append")
+        .parquet(f"{target.rstrip('/')}/{COMMITS}")
+    )
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    """One row per event id: the copy with the highest merge priority."""
-    priority = F.struct("landed_at", "batch", "event_time", "user_id", "event_type", "content_id")
+def _one_per_batch(rows: DataFrame) -> DataFrame:
+    """One row per event id and batch: the greatest copy; a much repeated id is reduced before the shuffle."""
+    priority = F.struct("event_time", "user_id", "event_type", "content_id")
     return (
-        rows.groupBy("event_id")
-        .agg(F.max_by(F.struct(*FACT_COLUMNS, "landed_at", "batch"), priority).alias("w"))
-        .select("w.*")
+        rows.groupBy("event_id", "batch", "landed_at")
+        .agg(F.max_by(F.struct(*[c for c in FACT_COLUMNS if c != "event_id"]), priority).alias("w"))
+        .select("event_id", "w.*", "landed_at", "batch")
     )
 
 
+def _mark_current(versions: DataFrame) -> DataFrame:
+    """Marks, per event id, the version of the batch that landed last."""
+    last_first = Window.partitionBy("event_id").orderBy(F.desc("landed_at"), F.desc("batch"))
+    return versions.select(*FACT_COLUMNS, "landed_at", "batch", (F.row_number().over(last_first) == 1).alias("current"))
+
+
+def without_doomed(versions: DataFrame) -> DataFrame:
+    """The versions whose column ``doomed`` isn't true; events that lose their current version fall back to the latest one left.
+
+    Current rows only pass a filter.  Just the events that lost theirs are
+    ranked anew, among earlier versions, which are few.
+    """
+    stays = ~F.coalesce("doomed", F.lit(False))
+    current, earlier = versions.where("current"), versions.where("not current").where(stays).drop("doomed")
+    orphans = current.where("doomed").select("event_id")
+    restored = _mark_current(earlier.join(orphans, "event_id", "left_semi"))
+    rest = earlier.join(orphans, "event_id", "left_anti")
+    return current.where(stays).drop("doomed").unionByName(restored).unionByName(rest)
+
+
 def merge_fact_batches(
     fact_with_batch: DataFrame,
     batches: DataFrame,
@@ -140,8 +180,10 @@ def merge_fact_batches(
 
     Per event id the surviving copy comes from the batch latest in landing
     order; within a batch, the greatest ``event_time``, then ``user_id``,
-    ``event_type`` and ``content_id`` (nulls lowest).  Rows of unlisted
-    batches are ignored.  Returns the number of batches merged by this run.
+    ``event_type`` and ``content_id`` (nulls lowest).  Rows of unlisted and
+    of withdrawn batches are ignored.  The copies of other batches stay in
+    the snapshot as earlier versions, for ``withdraw_fact_batches``.  Returns
+    the number of batches merged by this run.
     """
     spark = fact_with_batch.sparkSession
     log = _commit_log(spark, target)
@@ -155,27 +197,51 @@ def merge_fact_batches(
         return 0
 
     incoming = restrict_to_keys(fact_with_batch, pending.select("batch"), "batch").join(pending, "batch")
-    fresh = _winners(incoming).checkpoint(eager=True)
+    fresh = _one_per_batch(incoming)
     if previous is None:
-        winners = fresh
+        versions = _mark_current(fresh)
     else:
-        kept = spark.read.parquet(_snapshot_path(target, previous)).select(*fresh.columns)
+        fresh = fresh.checkpoint(eager=True)
+        kept = read_versions(spark, target, previous)
         if fresh.count() <= max_broadcast_ids:
             # Incremental case: only ids of the new batches can change.  The
             # rest of the table streams through an anti-join against the
             # broadcast ids, with no shuffle of the table.
-            ids = F.broadcast(fresh.select("event_id"))
-            contested = kept.join(ids, "event_id", "left_semi").select(*fresh.columns).unionByName(fresh)
-            winners = kept.join(ids, "event_id", "left_anti").select(*fresh.columns).unionByName(_winners(contested))
+            ids = F.broadcast(fresh.select("event_id").distinct())
+            contested = kept.drop("current").join(ids, "event_id", "left_semi").unionByName(fresh)
+            versions = kept.join(ids, "event_id", "left_anti").unionByName(_mark_current(contested))
         else:
-            winners = _winners(kept.unionByName(fresh))
-    snapshot = 0 if previous is None else previous + 1
-    winners.write.mode("overwrite").parquet(_snapshot_path(target, snapshot))
-    (
-        pending.select(F.lit(snapshot).cast("bigint").alias("snapshot"), "batch", "landed_at")
-        .write.mode("append")
-        .parquet(f"{target.rstrip('/')}/{COMMITS}")
-    )
+            versions = _mark_current(kept.drop("current").unionByName(fresh))
+    _commit(versions, target, 0 if previous is None else previous + 1, pending, withdrawn=False)
+    return count
+
+
+def withdraw_fact_batches(spark: SparkSession, target: str, batches: DataFrame) -> int:
+    """Take batches (``batch``) back out of the merged fact table; returns how many were not withdrawn before.
+
+    An event whose current version came from one of them falls back to the
+    latest version that the remaining batches gave it, and disappears when
+    there is none.  Withdrawn batches are logged, so later merges skip them,
+    also those that had not been merged yet.  The result is the table that
+    the remaining batches alone give, in whatever order batches are withdrawn
+    and merged.
+    """
+    log = _commit_log(spark, target)
+    previous = log.agg(F.max("snapshot")).first()[0]
+    named = batches.select("batch").where(F.col("batch").isNotNull()).distinct()
+    wanted = named.join(log.where("withdrawn").select("batch"), "batch", "left_anti")
+    shared_dir(spark)
+    wanted = broadcast_if_small(wanted.withColumn("landed_at", F.lit(None).cast("timestamp_ntz")).checkpoint(eager=True))
+    count = wanted.count()
+    if not count:
+        return 0
+    if previous is None:
+        _commit(spark.createDataFrame([], StructType([*FACT_EVENTS.fields, *VERSION_FIELDS])), target, 0, wanted, withdrawn=True)
+        return count
+    versions = read_versions(spark, target, previous)
+    doomed = wanted.select("batch", F.lit(True).alias("doomed"))
+    after = without_doomed(versions.join(doomed, "batch", "left"))
+    _commit(after, target, previous + 1, wanted, withdrawn=True)
     return count
 
 

@@ -112,29 +112,30 @@ class _BatchFileWriter:
 
 
 def land_raw_batches(raw: DataFrame, batches: DataFrame, folder: str, summary_path: str) -> DataFrame:
-    """Write one JSON file per batch into ``folder``, in each batch's listed layout.
-
-    Every batch named in ``batches`` or ``raw`` becomes one file of that name
-    holding its records; listed batches without records get an empty file;
-    unlisted batches use the array layout.  Files of other batches in the
-    folder are kept, and landing a batch again replaces its file (written
-    under a hidden name, then moved into place).  Returns ``(batch,
-    records)`` per file, stored at ``summary_path``.
+    """Write raw records (with their ``batch``) as JSON files; see ``land_records``.
 
     Records are rendered to JSON inside the JVM; the Python side only streams
     sorted, already-rendered text into files, one task per batch.
     """
-    spark = raw.sparkSession
+    return land_records(raw.select("batch", F.to_json(F.struct(*_RECORD_FIELDS)).alias("json")), batches, folder, summary_path)
+
+
+def land_records(records: DataFrame, batches: DataFrame, folder: str, summary_path: str) -> DataFrame:
+    """Write one file per batch into ``folder``, in each batch's listed layout, from records (``batch``, ``json``).
+
+    Every batch named in ``batches`` or ``records`` becomes one file of that
+    name holding its records; listed batches without records get an empty
+    file; unlisted batches use the array layout.  Files of other batches in
+    the folder are kept, and landing a batch again replaces its file (written
+    under a hidden name, then moved into place).  Returns ``(batch,
+    records)`` per file, stored at ``summary_path``.
+    """
+    spark = records.sparkSession
     fs, base = _filesystem(_strip_scheme(folder))
     fs.create_dir(base, recursive=True)
     listing = ingest.batch_listing(batches).select("batch", "layout")
     marks = listing.select("batch", "layout", F.lit(None).cast("string").alias("json"), F.lit(0).alias("_order"))
-    records = raw.select(
-        "batch",
-        F.lit(None).cast("string").alias("layout"),
-        F.to_json(F.struct(*_RECORD_FIELDS)).alias("json"),
-        F.lit(1).alias("_order"),
-    )
+    records = records.select("batch", F.lit(None).cast("string").alias("layout"), "json", F.lit(1).alias("_order"))
     ordered = (
         marks.unionByName(records)
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch")
@@ -174,19 +175,41 @@ def file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def parse_array_files(texts: DataFrame) -> DataFrame:
-    """Raw records of files read as whole texts, each one JSON array; blank files hold none.
+def _array_records(texts: DataFrame, record_type: str) -> DataFrame:
+    """``records`` (an array) and ``batch`` of files read as whole texts, each one JSON array; blank files hold none.
 
     The array is parsed as the only member of an object, so anything else in
     the file, such as a second array or further lines, fails the job.
     """
-    schema = f"struct<records:array<{RAW_EVENT.simpleString()}>>"
     array = F.when(F.col("value").rlike(r"\S"), F.col("value")).otherwise("[]")
-    wrapped = F.from_json(F.concat(F.lit('{"records":'), array, F.lit("}")), schema, {"mode": "FAILFAST"})
-    return (
-        texts.select("value", file_name().alias("batch"))
-        .select(F.inline(wrapped["records"]), "batch")
-    )
+    wrapped = F.from_json(F.concat(F.lit('{"records":'), array, F.lit("}")), f"struct<records:array<{record_type}>>", {"mode": "FAILFAST"})
+    return texts.select(wrapped["records"].alias("records"), file_name().alias("batch"))
+
+
+def parse_array_files(texts: DataFrame) -> DataFrame:
+    """Raw records of files read as whole texts, each one JSON array; blank files hold none."""
+    return _array_records(texts, RAW_EVENT.simpleString()).select(F.inline("records"), "batch")
+
+
+def _files_by_layout(spark: SparkSession, pattern: str, layouts: DataFrame | dict | None, default_layout: str) -> dict[str, list[str]]:
+    # Listed paths are encoded as addresses; readers take them as they are named.
+    files = [unquote(path) for path in spark.read.format("text").load(pattern).inputFiles()]
+    return list_layouts(files, layouts, default_layout)
+
+
+def read_record_texts(
+    spark: SparkSession, pattern: str, layouts: DataFrame | dict | None = None, default_layout: str = ARRAY
+) -> DataFrame:
+    """(``batch``, ``json``): the text of every landed record, with the fields that the raw schema doesn't know."""
+    grouped = _files_by_layout(spark, pattern, layouts, default_layout)
+    found = spark.createDataFrame([], "batch string, json string")
+    if grouped[ARRAY]:
+        arrays = _array_records(spark.read.text(grouped[ARRAY], wholetext=True), "string")
+        found = found.union(arrays.select("batch", F.explode("records")))
+    if grouped[LINES]:
+        lines = spark.read.text(grouped[LINES]).where(F.col("value").rlike(r"\S"))
+        found = found.union(lines.select(file_name(), "value"))
+    return found
 
 
 def read_raw_batches(
@@ -201,9 +224,7 @@ def read_raw_batches(
     fields are ignored, missing ones are null.  A pattern matching no file,
     or a file that is not valid JSON in its layout, fails the job.
     """
-    # Listed paths are encoded as addresses; readers take them as they are named.
-    files = [unquote(path) for path in spark.read.format("text").load(pattern).inputFiles()]
-    grouped = list_layouts(files, layouts, default_layout)
+    grouped = _files_by_layout(spark, pattern, layouts, default_layout)
     parts = []
     for layout, paths in grouped.items():
         if not paths:
