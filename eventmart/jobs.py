@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart import session as sessions
-from eventmart.operators import approx, breakdowns, ingest, model, reports
+from eventmart.operators import approx, arrivals, breakdowns, conformed, engagement, ingest, model, reports
 from eventmart.plans import incremental, staging, warehouse
 from eventmart.sources import raw_json, synthetic
 from eventmart.sources.tables import SourceTables
@@ -219,6 +219,42 @@ def late_events_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.late_events_by_batch(ingest.stage(t.raw_events()), t.raw_batches())
 
 
+def daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each day's events had landed a given number of days later."""
+    return arrivals.daily_completeness(_staged(spark, folder), _tables(spark, folder).raw_batches())
+
+
+# ---- documented values --------------------------------------------------------
+
+
+def conform_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged events with accounts, event types, devices and regions in their documented spelling."""
+    return conformed.conform_events(_staged(spark, folder), _tables(spark, folder).country_codes())
+
+
+def dim_users_home(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per user with a home region, so that regional reports count each event once."""
+    return conformed.dim_users_home(_staged(spark, folder))
+
+
+# ---- engagement ---------------------------------------------------------------
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits, separated by more than 30 minutes without an event."""
+    return engagement.user_sessions(_fact(spark, folder))
+
+
+def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each week's new users who are active in later weeks."""
+    return engagement.retention_cohorts(_fact(spark, folder))
+
+
+def weekly_top_content(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 pieces of content that reached the most users in each week."""
+    return engagement.weekly_top_content(_fact(spark, folder))
+
+
 # ---- approximate figures ----------------------------------------------------
 
 
