@@ -2,7 +2,6 @@
 
 from eventmart.functions.labels import headline_label, user_segment
 from eventmart.functions.time import (
-    ISO_TIME_PATTERN,
     calendar_date,
     date_key,
     is_unparsable_time,
@@ -10,7 +9,6 @@ from eventmart.functions.time import (
 )
 
 __all__ = [
-    "ISO_TIME_PATTERN",
     "calendar_date",
     "date_key",
     "headline_label",

@@ -213,25 +213,33 @@ def late_events(staged: DataFrame, batches: DataFrame, max_age_days: int = 30) -
 
 # ---- reference SQL (DuckDB) over the raw tables, used to test the above ----
 
+_OFFSET_SQL = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
+_EXTENDED_SQL = "[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}(:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?)?" + _OFFSET_SQL + ")?"
+_BASIC_SQL = "[0-9]{8}([T ][0-9]{2}([0-9]{2}([0-9]{2}([.,][0-9]+)?)?)?" + _OFFSET_SQL + ")?"
+_PARTS_SQL = "^([0-9]{4})-?([0-9]{2})-?([0-9]{2})[T ]?([0-9]{2})?:?([0-9]{2})?:?([0-9]{2})?[.,]?([0-9]+)?"
+
+
+def _part_sql(group: int) -> str:
+    return f"coalesce(nullif(regexp_extract(timestamp, '{_PARTS_SQL}', {group}), ''), '00')"
+
+
+# The time of a raw record, null where staging rejects its text.
+PARSED_TIME_SQL = (
+    f"CASE WHEN regexp_full_match(timestamp, '{_EXTENDED_SQL}') OR regexp_full_match(timestamp, '{_BASIC_SQL}') THEN TRY_CAST("
+    f"concat_ws('-', {_part_sql(1)}, {_part_sql(2)}, {_part_sql(3)}) || ' ' || "
+    f"concat_ws(':', {_part_sql(4)}, {_part_sql(5)}, {_part_sql(6)}) || '.' || {_part_sql(7)} AS TIMESTAMP) END"
+)
+
 # Staged events: records with an id, times parsed by the same accepted shapes.
-STAGED_EVENTS_SQL = r"""
+STAGED_EVENTS_SQL = f"""
 staged AS (
-  SELECT event_id, user_id, event_type, content_id,
-         CASE WHEN regexp_full_match(timestamp,
-                '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?')
-              THEN TRY_CAST(regexp_replace(timestamp,
-                '([0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)$', '\1') AS TIMESTAMP)
-         END AS timestamp,
-         metadata, batch
+  SELECT event_id, user_id, event_type, content_id, {PARSED_TIME_SQL} AS timestamp, metadata, batch
   FROM raw_events
   WHERE event_id IS NOT NULL
 )"""
 
 # Raw time text that staging rejects.
-UNPARSABLE_TIME_SQL = r"""(timestamp IS NOT NULL AND (NOT regexp_full_match(timestamp,
-    '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?')
-  OR TRY_CAST(regexp_replace(timestamp,
-    '([0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)$', '\1') AS TIMESTAMP) IS NULL))"""
+UNPARSABLE_TIME_SQL = f"(timestamp IS NOT NULL AND ({PARSED_TIME_SQL}) IS NULL)"
 
 NULL_ID_CHECK_SQL = """
 SELECT count(*) AS total_rows,

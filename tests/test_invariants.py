@@ -33,8 +33,8 @@ def test_shares_sum_to_one_and_spread_explains_the_fan_out(spark, sf001):
 
 # An independent model of the accepted event-time text, for the property test.
 _SHAPE = re.compile(
-    r"([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?"
+    r"([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})"
+    r"(?:[T ]([0-9]{2})(?:(:?)([0-9]{2})(?:\6([0-9]{2})(?:[.,]([0-9]+))?)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?"
 )
 
 
@@ -42,7 +42,9 @@ def _expected(text: str):
     m = _SHAPE.fullmatch(text)
     if not m:
         return None
-    year, month, day, hour, minute, second, fraction = m.groups()
+    year, dash, month, day, hour, colon, minute, second, fraction = m.groups()
+    if minute and bool(dash) != bool(colon):
+        return None
     try:
         return dt.datetime(
             int(year),
@@ -58,16 +60,18 @@ def _expected(text: str):
 
 
 _times = st.builds(
-    lambda y, mo, d, sep, h, mi, s, frac, off: f"{y}-{mo}-{d}{sep}{h}:{mi}{s}{frac}{off}",
+    lambda y, mo, d, sep, h, mi, s, frac, off, dash, colon: f"{y}-{mo}-{d}".replace("-", dash) + f"{sep}{h}{mi}{s}{frac}".replace(":", colon) + off,
     st.sampled_from(["2024", "2026", "1999"]),
     st.sampled_from(["01", "02", "06", "12", "13", "00"]),
     st.sampled_from(["01", "15", "28", "29", "30", "31", "32"]),
     st.sampled_from(["T", " ", "t", "_"]),
     st.sampled_from(["00", "09", "23", "24"]),
-    st.sampled_from(["00", "30", "59", "60"]),
+    st.sampled_from([":00", ":30", ":59", ":60", ""]),
     st.sampled_from(["", ":00", ":59", ":61"]),
-    st.sampled_from(["", ".1", ".123456", ".1234567", "."]),
+    st.sampled_from(["", ".1", ".123456", ".1234567", ",25", "."]),
     st.sampled_from(["", "Z", "+02:00", "-05:00", "+0530", "+05", " UTC"]),
+    st.sampled_from(["-", "-", ""]),
+    st.sampled_from([":", ":", ""]),
 )
 _dates = st.builds(
     lambda y, mo, d: f"{y}-{mo}-{d}",
