@@ -12,10 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventmart import session as sessions
 from eventmart.operators import approx, arrivals, breakdowns, conformed, engagement, ingest, model, reports
-from eventmart.plans import incremental, staging, warehouse
+from eventmart.plans import day_versions, incremental, staging, warehouse
 from eventmart.sources import raw_json, synthetic
 from eventmart.sources.tables import SourceTables
 
@@ -350,14 +351,13 @@ def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Reload days batch by batch in landing order, then write all facts; returns rows per day."""
+    """Reload days batch by batch in landing order, then all days with all facts; returns rows per day."""
     t = _tables(spark, folder)
-    fact = model.fact_events(ingest.stage(t.raw_events()), "batch")
-    fact = incremental.write_by_batch(fact, sessions.scratch_path(spark, "fact-by-batch"))
     path = sessions.scratch_path(spark, "fact-by-day")
-    incremental.reload_fact_days_by_batch(fact, t.raw_batches(), path)
-    warehouse.write_fact_partitions(fact.drop("batch"), path)
-    return warehouse.partition_sizes(spark, path)
+    day_versions.write_rows(model.fact_events(ingest.stage(t.raw_events()), "batch"), path)
+    day_versions.reload_days_by_batch(spark, path, t.raw_batches())
+    day_versions.reload_all_days(spark, path)
+    return day_versions.read_days(spark, path).groupBy("date_key").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def upsert_fact_events(spark: SparkSession, folder: str) -> DataFrame:

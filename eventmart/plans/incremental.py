@@ -1,19 +1,17 @@
 """Loading facts batch by batch, in landing order.
 
-Two loaders share one idea: a batch's place in the landing order
-(``landed_at``, then name) decides which copy of the data wins, so loading a
-batch again, or resuming after a stop, can never change the outcome.
-
-* ``reload_fact_days_by_batch`` writes each batch's fact rows into the
-  day-partitioned fact table, replacing only the days each batch touches.
-* ``merge_fact_batches`` merges batches into a fact table keyed by event id,
-  so a redelivered or corrected event replaces its earlier copy.  Each run
-  merges all pending batches in one pass and publishes a new snapshot of the
-  table.  The commit log, appended only after a snapshot is complete, names
-  the batches each snapshot added; the latest logged snapshot is the table,
-  so a stopped run leaves at most an unlogged snapshot that the next run
-  replaces, and resumes from the first batch not yet merged.
-  ``withdraw_fact_batches`` takes faulty batches back out.
+A batch's place in the landing order (``landed_at``, then name) decides which
+copy of an event wins, so loading a batch again, or resuming after a stop,
+can never change the outcome.
+
+``merge_fact_batches`` merges batches into a fact table keyed by event id, so
+a redelivered or corrected event replaces its earlier copy.  Each run merges
+all pending batches in one pass and publishes a new snapshot of the table.
+The commit log, appended only after a snapshot is complete, names the batches
+each snapshot added; the latest logged snapshot is the table, so a stopped
+run leaves at most an unlogged snapshot that the next run replaces, and
+resumes from the first batch not yet merged.  ``withdraw_fact_batches`` takes
+faulty batches back out.
 """
 
 from __future__ import annotations
@@ -24,7 +22,6 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from eventmart.operators import ingest
 from eventmart.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, restrict_to_keys
-from eventmart.plans.warehouse import write_fact_partitions
 from eventmart.schemas import FACT_EVENTS
 from eventmart.session import shared_dir
 
@@ -32,8 +29,6 @@ FACT_COLUMNS = FACT_EVENTS.fieldNames()
 COMMITS = "_commits"
 # What a snapshot of the merged table knows about each version of an event.
 VERSION_FIELDS = [StructField("landed_at", TimestampNTZType()), StructField("batch", StringType()), StructField("current", BooleanType())]
-# Row groups of facts sorted by batch: small, as a batch is what one read wants.
-BATCH_BLOCK_BYTES = 8 << 20
 
 
 def landing_order(batches: DataFrame) -> DataFrame:
@@ -41,61 +36,6 @@ def landing_order(batches: DataFrame) -> DataFrame:
     return ingest.batch_listing(batches).select("batch", "landed_at")
 
 
-def reload_fact_days_by_batch(fact_with_batch: DataFrame, batches: DataFrame, path: str) -> int:
-    """Write each listed batch's fact rows, in landing order, replacing the days it touches.
-
-    ``fact_with_batch`` holds fact columns plus ``batch``.  One write per
-    batch, as a loader does when batches arrive one at a time; returns the
-    number of batches written.  The rows should come from files sorted by
-    batch (``write_by_batch``), so that each write reads its own batch only.
-    ``replay_day_reloads`` reaches the same table in one job.
-    """
-    written = 0
-    for row in landing_order(batches).orderBy("landed_at", "batch").select("batch").toLocalIterator():
-        write_fact_partitions(fact_with_batch.where(F.col("batch") == F.lit(row["batch"])).select(*FACT_COLUMNS), path)
-        written += 1
-    return written
-
-
-def write_by_batch(fact_with_batch: DataFrame, path: str) -> DataFrame:
-    """Write facts sorted by batch and read them back; a filter on ``batch`` then skips the other batches' data.
-
-    A large batch is split between tasks by its event ids.
-    """
-    ordered = fact_with_batch.repartitionByRange("batch", "event_id").sortWithinPartitions("batch")
-    ordered.write.option("parquet.block.size", BATCH_BLOCK_BYTES).parquet(path)
-    return fact_with_batch.sparkSession.read.schema(fact_with_batch.schema).parquet(path)
-
-
-def replay_day_reloads(fact_with_batch: DataFrame, batches: DataFrame, path: str) -> None:
-    """The day-partitioned table as it is after reloading every listed batch in landing order.
-
-    After those reloads each day touched by some batch holds exactly the
-    rows of the last batch (in landing order) that has rows on that day, and
-    other days keep their earlier content.  That is computed directly: a
-    per-day maximum of the batch's landing position (an aggregate, so a day
-    holding most of the rows costs no more than any other), then one write
-    with dynamic partition overwrite of those rows.
-    """
-    listing = broadcast_if_small(landing_order(batches))
-    rows = fact_with_batch.join(listing, "batch")
-    position = F.struct("landed_at", "batch")
-    # One row per day, kept in the shared folder so that sizing it for the
-    # broadcast and using it in the write do not each rescan the facts.
-    shared_dir(fact_with_batch.sparkSession)
-    last = (
-        rows.groupBy(F.col("date_key").alias("_day"))
-        .agg(F.max(position).alias("_last"))
-        .checkpoint(eager=True)
-    )
-    winners = rows.join(
-        broadcast_if_small(last),
-        F.col("date_key").eqNullSafe(F.col("_day")) & (position == F.col("_last")),
-        "left_semi",
-    )
-    write_fact_partitions(winners.select(*FACT_COLUMNS), path)
-
-
 def _commit_log(spark: SparkSession, target: str) -> DataFrame:
     schema = "snapshot bigint, batch string, landed_at timestamp_ntz, withdrawn boolean"
     try:

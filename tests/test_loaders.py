@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.operators import ingest, model
-from eventmart.plans import incremental, staging, warehouse
+from eventmart.plans import day_versions, incremental, staging, warehouse
 from eventmart.sources.tables import SourceTables
 from tests.compare import as_multiset, assert_same
 from tests.test_reports import GOLDEN, RAW_DDL
@@ -70,17 +70,6 @@ def test_day_partitions_replace_only_touched_days(spark, scratch):
     assert mixed.count() == 0
 
 
-def test_per_batch_reloads_then_full_write_equal_full_fact(spark, sf001, scratch):
-    t = SourceTables(spark, sf001)
-    staged_path = os.path.join(scratch, "staged")
-    staging.stage_events(t.raw_events(), staged_path)
-    staged = staging.read_staging(spark, staged_path)
-    path = os.path.join(scratch, "by-day")
-    incremental.reload_fact_days_by_batch(model.fact_events(staged, "batch"), t.raw_batches(), path)
-    warehouse.write_fact_partitions(model.fact_events(staged), path)
-    assert_same(warehouse.partition_sizes(spark, path), sf001, warehouse.PARTITIONED_FACT_WRITE_SQL)
-
-
 def test_merge_in_runs_equals_one_run_and_remerge_is_noop(spark, sf001, scratch):
     t = SourceTables(spark, sf001)
     fact = model.fact_events(ingest.stage(t.raw_events()), "batch")
@@ -150,31 +139,28 @@ def test_key_restriction_pushes_short_lists_to_the_scan(spark, sf001, capfd):
     assert as_multiset(short.collect()) == as_multiset(long.collect())
 
 
-def test_replayed_reloads_equal_round_by_round_reloads(spark, scratch):
+def test_day_pointers_equal_rewritten_partitions_after_every_reload(spark, scratch):
     rows = GOLDEN + [
         ("e8", "u5", "post", "c1", "2024-03-02T05:00:00", None, "c.json"),
         ("e9", "u5", "post", "c1", "2024-03-09T05:00:00", None, "c.json"),
         ("e10", "u6", "post", "c1", "2024-03-02T06:00:00", None, "unlisted.json"),
+        ("e11", "u6", "post", "c1", None, None, "b.json"),
     ]
-    listing = spark.createDataFrame(
-        [
-            ("b.json", dt.datetime(2024, 3, 6), "array"),
-            ("a.json", dt.datetime(2024, 3, 5), "array"),
-            ("c.json", dt.datetime(2024, 3, 6), "array"),
-        ],
-        LISTING_DDL,
-    )
+    order = [(dt.datetime(2024, 3, 5), "a.json"), (dt.datetime(2024, 3, 6), "b.json"), (dt.datetime(2024, 3, 6), "c.json"), (dt.datetime(2024, 3, 7), "empty.json")]
+    listing = spark.createDataFrame([(name, at, "array") for at, name in reversed([*order, order[0]])], LISTING_DDL)
     fact = _fact_with_batch(spark, rows)
-    earlier = _fact_with_batch(spark, [("old", "u0", "post", "c0", "2024-02-01T00:00:00", None, "z.json")]).drop("batch")
-    looped, replayed = os.path.join(scratch, "looped"), os.path.join(scratch, "replayed")
-    for path in (looped, replayed):
-        warehouse.write_fact_partitions(earlier, path)
-    incremental.reload_fact_days_by_batch(fact, listing, looped)
-    incremental.replay_day_reloads(fact, listing, replayed)
-    a = warehouse.read_fact_partitions(spark, looped).collect()
-    b = warehouse.read_fact_partitions(spark, replayed).collect()
-    assert as_multiset(a) == as_multiset(b)
-    assert {r["event_id"] for r in b} == {"old", "e1", "e2", "e5", "e6", "e7", "e8", "e9"}
+    path, rewritten = os.path.join(scratch, "pointers"), os.path.join(scratch, "rewritten")
+    for _ in range(2):
+        # A second run over the same folder must change nothing.
+        day_versions.write_rows(fact, path)
+        assert day_versions.read_days(spark, path).count() == 0
+        day_versions.reload_days_by_batch(spark, path, listing)
+        day_versions.reload_all_days(spark, path)
+    for at, name in order:
+        warehouse.write_fact_partitions(fact.where(F.col("batch") == name).drop("batch"), rewritten)
+        expected = warehouse.read_fact_partitions(spark, rewritten).collect()
+        assert as_multiset(day_versions.read_days(spark, path, (at, name)).collect()) == as_multiset(expected)
+    assert as_multiset(day_versions.read_days(spark, path).collect()) == as_multiset(fact.drop("batch").collect())
 
 
 def test_catalog_sql_over_published_tables_agrees_with_reports(spark, sf001, scratch):
