@@ -20,10 +20,13 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.llm.components import share
+
 # Split pattern that belongs to the published .tiktoken rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int64(2**62)
-CACHED_PIECES = 300_000
+# Bytes of pieces and their ids that a worker keeps, and the longest piece it does so for.
+CACHED_BYTES, CACHED_PIECE = 16_000_000, 64
 ARRAY_CELLS = 30_000
 GROUP_CHARS = 2_000_000
 
@@ -55,6 +58,7 @@ class Vocabulary:
         self.pair_keys = np.array(sorted(pairs), dtype=np.int64)
         self.pair_ranks = np.array([pairs[key] for key in self.pair_keys.tolist()], dtype=np.int64)
         self.known: dict[str, bytes] = {}
+        self.cached_bytes = 0
         self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)], dtype=np.int64)
 
     def merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -123,7 +127,16 @@ class Encoder:
         self.split = regex.compile(pattern).findall
         self.known = vocabulary.known
 
+    def forget(self, pieces: set[str]) -> None:
+        """Drop long pieces after use, and all of them once they fill the cache."""
+        for piece in [piece for piece in pieces if len(piece) > CACHED_PIECE]:
+            del self.known[piece]
+        if self.vocabulary.cached_bytes > CACHED_BYTES:
+            self.known.clear()
+            self.vocabulary.cached_bytes = 0
+
     def learn(self, pieces: set[str]) -> None:
+        self.vocabulary.cached_bytes += sum(5 * len(piece) for piece in pieces if len(piece) <= CACHED_PIECE)
         by_width: dict[int, list[tuple[str, bytes]]] = {}
         for piece in pieces:
             data = piece.encode()
@@ -152,12 +165,11 @@ class Encoder:
 
     def encode_split(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         pieces = set().union(*group)
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
         self.learn(pieces.difference(self.known))
         known = self.known.__getitem__
         for split in group:
             yield np.frombuffer(b"".join(map(known, split)), dtype=np.int32)
+        self.forget(pieces)
 
 
 def encode(spark: SparkSession, text: Column, path: str) -> Column:
@@ -166,11 +178,11 @@ def encode(spark: SparkSession, text: Column, path: str) -> Column:
     ``path`` names a .tiktoken rank file readable where the session runs; its
     tables, whose size the vocabulary fixes, are broadcast.
     """
-    shared = spark.sparkContext.broadcast(Vocabulary(path))
+    vocabulary = share(spark, Vocabulary(path))
 
     @F.pandas_udf("array<int>")
     def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(vocabulary())
         for texts in batches:
             yield pd.Series(list(encoder.encode(texts)), dtype=object)
 

@@ -1,8 +1,12 @@
-"""Connected components of a graph held in a DataFrame."""
+"""What several corpus operators use: stored intermediate results, shared objects, connected components."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import Any
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart import session
@@ -15,6 +19,24 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def share(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Broadcast an object of this package; the returned function gives it inside tasks.
+
+    The object travels with the code of its class, so workers need no copy of
+    this package.  Each worker rebuilds it once and keeps it, with whatever it
+    has cached, from task to task.
+    """
+    shared = spark.sparkContext.broadcast({"data": cloudpickle.dumps(value)})
+
+    def get() -> Any:
+        kept = shared.value
+        if "object" not in kept:
+            kept["object"] = cloudpickle.loads(kept["data"])
+        return kept["object"]
+
+    return get
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every node of ``edges`` (a, b) with the smallest node it is connected to (node, component).
 

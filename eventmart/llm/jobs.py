@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm import byte_bpe, chat_format, clusters, collocations, decontamination, language_model, main_text, near_duplicates, neighbours, personal_data, repeated_lines, token_counts, toxicity
+from eventmart.llm.components import store
 from eventmart.sources.tables import read_parquet_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -15,9 +16,14 @@ TOKEN_LIMIT = 4096
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of every document and the bytes they decode to, as counts and digests."""
+    """Token ids of every document and the bytes they decode to, as counts and digests.
+
+    The ids are written before they are decoded, so that no core runs an
+    encoder and a decoder at once.
+    """
     path = byte_bpe.rank_file(RANK_FILE)
-    ids = read_parquet_table(spark, folder, "documents").select("doc_id", byte_bpe.encode(spark, F.col("text"), path).alias("ids"))
+    texts = read_parquet_table(spark, folder, "documents")
+    ids = store(texts.select("doc_id", byte_bpe.encode(spark, F.col("text"), path).alias("ids")), "token-ids")
     return ids.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.components import store
+from eventmart.llm.components import share, store
 
 # Most labelled documents that the model learns from, chosen by a hash of their id.
 MAX_LABELLED = 60_000
@@ -80,19 +80,23 @@ def word_weights(counts: DataFrame) -> DataFrame:
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """(first, after, total) of all maximal scoring segments, in linear time."""
-    sums = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int]] = []
+    sums = np.concatenate([[0.0], np.cumsum(scores)]).tolist()
+    # Besides its ends, each segment knows the nearest earlier one that starts lower (-1: none).
+    found: list[tuple[int, int, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
-        first, after = at, at + 1
-        # A segment joins an earlier one that starts lower and ends lower than it does.
+        first, after, below = at, at + 1, len(found) - 1
         while True:
-            below = next((k for k in range(len(found) - 1, -1, -1) if sums[found[k][0]] < sums[first]), None)
-            if below is None or sums[found[below][1]] >= sums[after]:
+            # Segments between one and its link start no lower than it does, so the search skips them.
+            while below >= 0 and sums[found[below][0]] >= sums[first]:
+                below = found[below][2]
+            if below < 0 or sums[found[below][1]] >= sums[after]:
                 break
-            first = found[below][0]
+            # A segment joins an earlier one that starts lower and ends lower than it does.
+            first, _, link = found[below]
             del found[below:]
-        found.append((first, after))
-    return [(first, after, float(sums[after] - sums[first])) for first, after in found]
+            below = link
+        found.append((first, after, below))
+    return [(first, after, sums[after] - sums[first]) for first, after, _ in found]
 
 
 @dataclass
@@ -202,13 +206,13 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     weights = np.zeros(SLOTS)
     weights[telling["slot"].to_numpy(dtype=np.int64)] = telling["weight"]
     model = ToxicityModel(weights)
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
 
     def best_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = Counter()
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                n_words, total = shared.value.best_segment(text)
+                n_words, total = shared().best_segment(text)
                 counts[toxic, int(2 ** (round(2 * np.log2(max(n_words, 1))) / 2)), round(4 * total) / 4] += 1
         yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["toxic", "n_words", "total", "n"])
 
@@ -223,11 +227,11 @@ def judge_toxicity(spark, text: Column, model: ToxicityModel) -> Column:
 
     A text that is null or has no words gets the score of an unsuspicious text.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
 
     @F.pandas_udf(RESULT)
     def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([shared.value.judge(text) for text in texts], columns=["score", "passages"])
+            yield pd.DataFrame([shared().judge(text) for text in texts], columns=["score", "passages"])
 
     return judged(text)

@@ -1,6 +1,7 @@
 """Segments are compared with all possible ones, scores with labels the model has not seen."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -65,3 +66,11 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id bigint, text string")
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert docs.select(toxicity.judge_toxicity(spark, F.col("text"), model).alias("j")).first().j.score < 0.3
+
+
+def test_segments_of_a_million_words_take_seconds():
+    draw = np.random.default_rng(0)
+    scores = np.where(draw.random(1_000_000) < 0.2, 1.0, -0.3) * draw.random(1_000_000)
+    start = time.process_time()
+    assert toxicity.maximal_segments(scores)
+    assert time.process_time() - start < 20
