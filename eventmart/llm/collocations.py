@@ -1,15 +1,17 @@
 """Phrases whose words occur together far more often than apart, with exact counts.
 
-Phrases are mined in partitions.  A phrase that is frequent in all texts must
-be so in at least one shard of them, measured by that shard's part of all
-words; each shard therefore hands on the phrases that reach its lowered
-threshold, and a second pass counts exactly those over all shards.  This is
-done for one length after the other, so that a longer phrase is looked for
-only where both phrases one word shorter are frequent everywhere.
-
-Sets of phrases travel as a bit filter of fixed size.  What it lets through
-by mistake is counted too and then found too rare, so results don't depend on
-it; it only saves work.
+Phrases are mined in partitions.  The texts are dealt to a fixed number of
+shards.  A phrase that is frequent in all texts must be so in at least one
+shard, measured by that shard's part of all words; each shard is therefore
+mined completely at its lowered threshold, and then the phrases found in any
+of them are counted exactly over all.  This is done for one length after the
+other, so that a longer phrase is looked for only where both phrases one word
+shorter are frequent everywhere.
+
+A shard has no place of its own: many tasks count its phrases by 64-bit hash,
+and Spark adds them up.  Sets of phrases travel as a bit filter of fixed size.
+What hashes or the filter let through by mistake is counted by its text and
+then found too rare, so results don't depend on them; they only save work.
 """
 
 from __future__ import annotations
@@ -20,22 +22,26 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.llm.components import store
 
+SHARDS = 10
 # Characters that end a piece of text; phrases don't reach across.
 PIECE_ENDS = r"[.,;:!?\n-\r]+"
 END = "\n"
-# Words in a row of the table of words.  An Arrow batch of such rows is a shard.
-ROW_WORDS = 400
+# Words in a block, a row of the stored words.
+BLOCK_WORDS = 200_000
+BLOCK = "shard int, lang string, n bigint, words array<string>, hashes binary, codes binary"
 FILTER_BITS = 27
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, words) of texts (lang, text): rows of about equal length, cut where pieces end."""
+    """Blocks of words of one language from texts (lang, text), cut where pieces end."""
+    shard = TaskContext.get().partitionId() % SHARDS
     for batch in batches:
         order = pc.sort_indices(batch.column("lang"))
         langs, texts = batch.column("lang").take(order), pc.ascii_lower(batch.column("text").take(order))
@@ -49,50 +55,59 @@ def cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         lang_codes = langs.dictionary_encode().indices.to_numpy()[owner]
         ends = np.flatnonzero(pc.equal(words, END).to_numpy(zero_copy_only=False))
-        last = np.append((ends[1:] // ROW_WORDS != ends[:-1] // ROW_WORDS) | (lang_codes[ends[1:]] != lang_codes[ends[:-1]]), True)
-        offsets = np.concatenate([[0], ends[last] + 1]).astype(np.int32)
-        rows = pa.ListArray.from_arrays(pa.array(offsets), words)
-        yield pa.RecordBatch.from_arrays([langs.take(pa.array(owner[offsets[:-1]])), rows], ["lang", "words"])
-
-
-class Shard:
-    """The words of one batch of rows as numbers, and the phrases that start at each of them."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        lists, langs = batch.column("words"), batch.column("lang").dictionary_encode()
-        coded = lists.flatten().dictionary_encode()
-        self.words, self.codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-        self.langs, self.lang = langs.dictionary, np.repeat(langs.indices.to_numpy().astype(np.int64), lists.value_lengths().to_numpy())
-        self.word_hash, self.lang_hash = (pd.util.hash_array(np.asarray(x.to_pylist(), dtype=object), categorize=False) for x in (self.words, self.langs))
+        last = np.append((ends[1:] // BLOCK_WORDS != ends[:-1] // BLOCK_WORDS) | (lang_codes[ends[1:]] != lang_codes[ends[:-1]]), True)
+        first = 0
+        for after in (ends[last] + 1).tolist():
+            coded = words[first:after].dictionary_encode()
+            codes, own = coded.indices.to_numpy().astype(np.int32), coded.dictionary
+            codes = np.where(codes == own.index(END).as_py(), np.int32(-1), codes)
+            hashes = pd.util.hash_array(np.asarray(own.to_pylist(), dtype=object), categorize=False)
+            row = [shard, langs[int(owner[first])].as_py(), int((codes >= 0).sum()), own.to_pylist(), hashes.tobytes(), codes.tobytes()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([value], kind) for value, kind in zip(row, (pa.int32(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.binary(), pa.binary()), strict=True)],
+                ["shard", "lang", "n", "words", "hashes", "codes"],
+            )
+            first = after
+
+
+class Block:
+    """The words of one block as numbers, and the phrases that start at each of them."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int):
+        value = lambda name: batch.column(name)[row]
+        self.shard, self.lang = value("shard").as_py(), value("lang").as_py()
+        self.words = value("words").values if "words" in batch.schema.names else None
+        self.hashes = np.frombuffer(value("hashes").as_buffer(), dtype=np.uint64)
+        self.codes = np.frombuffer(value("codes").as_buffer(), dtype=np.int32).astype(np.int64)
         places = np.arange(len(self.codes))
-        ends = np.where(self.codes == self.words.index(END).as_py(), places, len(places))
+        ends = np.where(self.codes < 0, places, len(places))
         # Words from each place to the end of its piece.
         self.room = np.minimum.accumulate(ends[::-1])[::-1] - places
-        self.size = int((self.room > 0).sum())
+        self.lang_hash = pd.util.hash_array(np.array([self.lang], dtype=object), categorize=False)[0]
 
-    def slots(self, at: np.ndarray, length: int) -> np.ndarray:
-        """Filter slot, from 1, of the phrases that start at the given places."""
-        found = self.lang_hash[self.lang[at]]
+    def keys(self, at: np.ndarray, length: int) -> np.ndarray:
+        """64-bit hash of the phrases that start at the given places."""
+        found = np.full(len(at), self.lang_hash)
         for step in range(length):
-            found = found * ODD + self.word_hash[self.codes[at + step]]
-        return (((found ^ (found >> np.uint64(32))) * ODD) >> np.uint64(64 - FILTER_BITS)).astype(np.int64) + 1
+            found = found * ODD + self.hashes[self.codes[at + step]]
+        return (found ^ (found >> np.uint64(32))) * ODD
 
     def places(self, length: int, shorter: np.ndarray | None) -> np.ndarray:
         """Where a phrase starts whose two parts of one word less are in the filter ``shorter``."""
         at = np.flatnonzero(self.room >= length)
         if shorter is not None:
             for offset in (0, 1):
-                at = at[passes(shorter, self.slots(at + offset, length - 1))]
+                at = at[passes(shorter, slots(self.keys(at + offset, length - 1)))]
         return at
 
     def count(self, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """One place and the number of occurrences of every different phrase among the given places."""
-        key = self.lang[at]
+        key = np.zeros(len(at), dtype=np.int64)
         for step in range(length):
             if step > 1:
                 # Numbers without gaps keep the key within 64 bits.
                 key = np.unique(key, return_inverse=True)[1]
-            key = key * len(self.words) + self.codes[at + step]
+            key = key * len(self.hashes) + self.codes[at + step]
         _, first, n = np.unique(key, return_index=True, return_counts=True)
         return at[first], n
 
@@ -100,6 +115,11 @@ class Shard:
         return pc.binary_join_element_wise(*(self.words.take(pa.array(self.codes[at + step])) for step in range(length)), " ")
 
 
+def slots(keys: np.ndarray) -> np.ndarray:
+    """Filter slot, from 1, of each hash."""
+    return (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64) + 1
+
+
 def passes(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Which slots are set in a filter."""
     return (bits[(slots - 1) >> 3] >> ((slots - 1) & 7).astype(np.uint8) & 1).astype(bool)
@@ -115,31 +135,43 @@ def filter_of(slots: DataFrame) -> np.ndarray:
     return bits
 
 
-def count_phrases(words: DataFrame, total: int, length: int, minimum: int, shorter: np.ndarray | None) -> DataFrame:
-    """(lang, phrase, slot, length, a) of all phrases of one length that occur ``minimum`` times or more, of ``total`` words."""
-    share = words.sparkSession.sparkContext.broadcast
+def count_phrases(blocks: DataFrame, support: dict[int, float], length: int, minimum: int, shorter: np.ndarray | None) -> DataFrame:
+    """(lang, phrase, slot, a, length) of all phrases of one length that occur ``minimum`` times or more.
+
+    ``support`` has the lowered threshold of each shard.
+    """
+    share = blocks.sparkSession.sparkContext.broadcast
     known = share(shorter)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                shard = Shard(batch)
-                at, n = shard.count(shard.places(length, known.value), length)
-                slots = shard.slots(at[n * total >= minimum * shard.size], length)
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(slots))], ["slot"])
-
-    candidates = share(filter_of(words.mapInArrow(mine, "slot bigint")))
+            found: dict[int, list[np.ndarray]] = {}
+            for row in range(batch.num_rows):
+                block = Block(batch, row)
+                found.setdefault(block.shard, []).append(block.keys(block.places(length, known.value), length))
+            for shard, parts in found.items():
+                keys, n = np.unique(np.concatenate(parts), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), shard, dtype=np.int32)), pa.array(keys.view(np.int64)), pa.array(n)], ["shard", "key", "n"])
+
+    mined = blocks.select("shard", "lang", "hashes", "codes").mapInArrow(mine, "shard int, key bigint, n bigint")
+    least = F.element_at(F.create_map(*(F.lit(x) for item in support.items() for x in item)), F.col("shard")) if support else F.lit(0.0)
+    frequent = mined.groupBy("shard", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    candidates = share(filter_of(frequent.select((F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1).alias("slot"))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                shard = Shard(batch)
-                at = shard.places(length, known.value)
-                at, n = shard.count(at[passes(candidates.value, shard.slots(at, length))], length)
-                langs = shard.langs.take(pa.array(shard.lang[at]))
-                yield pa.RecordBatch.from_arrays([langs, shard.texts(at, length), pa.array(shard.slots(at, length)), pa.array(n)], ["lang", "phrase", "slot", "n"])
-
-    counted = words.mapInArrow(count, "lang string, phrase string, slot bigint, n bigint")
+            tables = []
+            for row in range(batch.num_rows):
+                block = Block(batch, row)
+                at = block.places(length, known.value)
+                at, n = block.count(at[passes(candidates.value, slots(block.keys(at, length)))], length)
+                langs = pa.array([block.lang]).take(pa.array(np.zeros(len(at), dtype=np.int64)))
+                tables.append(pa.table([langs, block.texts(at, length), pa.array(slots(block.keys(at, length))), pa.array(n)], ["lang", "phrase", "slot", "n"]))
+            if tables:
+                summed = pa.concat_tables(tables).group_by(["lang", "phrase", "slot"]).aggregate([("n", "sum")])
+                yield from summed.rename_columns(["lang", "phrase", "slot", "n"]).to_batches()
+
+    counted = blocks.mapInArrow(count, "lang string, phrase string, slot bigint, n bigint")
     summed = counted.groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("a"))
     return store(summed.where(F.col("a") >= minimum).withColumn("length", F.lit(length)), "phrases")
 
@@ -181,13 +213,13 @@ def find_collocations(docs: DataFrame, longest: int = 5, minimum: int = 100, top
     play no part.  An empty table gives no rows.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words = store(texts.mapInArrow(cut_words, "lang string, words array<string>"), "words")
-    own = F.size("words") - F.size(F.filter("words", lambda word: word == END))
-    sizes = store(words.groupBy("lang").agg(F.sum(own.cast("bigint")).alias("n")), "sizes")
-    total = sizes.agg(F.sum("n")).first()[0] or 0
+    blocks = store(texts.mapInArrow(cut_words, BLOCK), "words")
+    sizes = store(blocks.groupBy("lang").agg(F.sum("n").alias("n")), "sizes")
+    own = {row["shard"]: row["n"] for row in blocks.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+    support = {shard: minimum * n / max(sum(own.values()), 1) * (1 - 1e-9) for shard, n in own.items()}
     phrases, shorter = [], None
     for length in range(1, longest + 1):
-        phrases.append(count_phrases(words, total, length, minimum, shorter))
+        phrases.append(count_phrases(blocks, support, length, minimum, shorter))
         shorter = filter_of(phrases[-1])
     every = phrases[0]
     for more in phrases[1:]:

@@ -61,9 +61,10 @@ def test_matches_plain_version(spark, batch_rows):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
 
 
-def test_long_texts_are_cut_only_where_pieces_end(spark):
+def test_long_texts_are_cut_only_where_pieces_end(spark, monkeypatch):
     rows = [("en", "left right " * 3000 + ". " + "up down, " * 3000)]
     docs = spark.createDataFrame(rows, "lang string, text string")
+    monkeypatch.setattr(collocations, "BLOCK_WORDS", 100)
     assert sorted(map(tuple, collocations.find_collocations(docs).collect())) == plain_version(rows, 5, 100, 2000)
 
 
