@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm.components import share
+from eventmart.llm.components import limit_batches, share
 
 # Split pattern that belongs to the published .tiktoken rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -178,6 +178,7 @@ def encode(spark: SparkSession, text: Column, path: str) -> Column:
     ``path`` names a .tiktoken rank file readable where the session runs; its
     tables, whose size the vocabulary fixes, are broadcast.
     """
+    limit_batches(spark)
     vocabulary = share(spark, Vocabulary(path))
 
     @F.pandas_udf("array<int>")
@@ -191,6 +192,7 @@ def encode(spark: SparkSession, text: Column, path: str) -> Column:
 
 def decode(spark: SparkSession, ids: Column, path: str) -> Column:
     """The bytes that token ids stand for; null stays null."""
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(Vocabulary(path).tokens)
 
     @F.pandas_udf("binary")

@@ -16,6 +16,7 @@ then found too rare, so results don't depend on them; they only save work.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.llm.components import store
+from eventmart.llm.components import limit_batches, store
 
 SHARDS = 10
 # Characters that end a piece of text; phrases don't reach across.
@@ -140,15 +141,17 @@ def count_phrases(blocks: DataFrame, support: dict[int, float], length: int, min
 
     ``support`` has the lowered threshold of each shard.
     """
-    share = blocks.sparkSession.sparkContext.broadcast
-    known = share(shorter)
+    share = lambda bits: blocks.sparkSession.sparkContext.broadcast(None if bits is None else zlib.compress(bits, 1))
+    unpack = lambda shared: None if shared.value is None else np.frombuffer(zlib.decompress(shared.value), dtype=np.uint8)
+    shared_known = share(shorter)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = unpack(shared_known)
         for batch in batches:
             found: dict[int, list[np.ndarray]] = {}
             for row in range(batch.num_rows):
                 block = Block(batch, row)
-                found.setdefault(block.shard, []).append(block.keys(block.places(length, known.value), length))
+                found.setdefault(block.shard, []).append(block.keys(block.places(length, known), length))
             for shard, parts in found.items():
                 keys, n = np.unique(np.concatenate(parts), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), shard, dtype=np.int32)), pa.array(keys.view(np.int64)), pa.array(n)], ["shard", "key", "n"])
@@ -156,15 +159,16 @@ def count_phrases(blocks: DataFrame, support: dict[int, float], length: int, min
     mined = blocks.select("shard", "lang", "hashes", "codes").mapInArrow(mine, "shard int, key bigint, n bigint")
     least = F.element_at(F.create_map(*(F.lit(x) for item in support.items() for x in item)), F.col("shard")) if support else F.lit(0.0)
     frequent = mined.groupBy("shard", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    candidates = share(filter_of(frequent.select((F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1).alias("slot"))))
+    shared_candidates = share(filter_of(frequent.select((F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1).alias("slot"))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, candidates = unpack(shared_known), unpack(shared_candidates)
         for batch in batches:
             tables = []
             for row in range(batch.num_rows):
                 block = Block(batch, row)
-                at = block.places(length, known.value)
-                at, n = block.count(at[passes(candidates.value, slots(block.keys(at, length)))], length)
+                at = block.places(length, known)
+                at, n = block.count(at[passes(candidates, slots(block.keys(at, length)))], length)
                 langs = pa.array([block.lang]).take(pa.array(np.zeros(len(at), dtype=np.int64)))
                 tables.append(pa.table([langs, block.texts(at, length), pa.array(slots(block.keys(at, length))), pa.array(n)], ["lang", "phrase", "slot", "n"]))
             if tables:
@@ -212,6 +216,7 @@ def find_collocations(docs: DataFrame, longest: int = 5, minimum: int = 100, top
     language belong to ``und``; repeated rows all count, and other columns
     play no part.  An empty table gives no rows.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = store(texts.mapInArrow(cut_words, BLOCK), "words")
     sizes = store(blocks.groupBy("lang").agg(F.sum("n").alias("n")), "sizes")

@@ -19,6 +19,11 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def limit_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """From now on, hand rows to this session's Python workers in batches of about ``size`` bytes, as whole texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def share(spark: SparkSession, value: Any) -> Callable[[], Any]:
     """Broadcast an object of this package; the returned function gives it inside tasks.
 
