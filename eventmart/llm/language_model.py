@@ -20,15 +20,19 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.components import store
+from eventmart.llm.components import limit_batches, store
 
 HIDDEN, CLASSES, CLASS_WORDS = 20, 24, 32
 FREQUENT = CLASSES * CLASS_WORDS
-SCORE_LANES, TRAIN_LANES, WINDOW = 512, 32, 16
-# Averaging rounds, each over all training documents, and the tokens from which a shard is full.
-ROUNDS, RATE, SHARD_TOKENS = 3, 0.01, 1_000_000
-# Characters that one task scores at once.
-BLOCK_CHARS = 16_000_000
+SCORE_LANES, WINDOW = 512, 16
+# Training uses as many lanes as leave so many steps for the tokens of a shard, within these limits.
+STEPS, FEWEST_LANES, MOST_LANES = 400, 4, 256
+# Longer documents train in pieces, so that lanes end together.
+PIECE_TOKENS = 1000
+# Rate of learning, and the tokens from which a shard is full.
+RATE, SHARD_TOKENS = 0.02, 1_000_000
+# Tokens that one task scores at once.
+BLOCK_TOKENS = 2_000_000
 END = 0
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -40,22 +44,28 @@ def tokens_of(text: str | None) -> np.ndarray:
     return np.append(hashes, np.uint64(END)).view(np.int64)
 
 
-def assign_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Number the documents of each task in blocks of bounded size."""
+def cut_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Turn texts into tokens, and number the documents of each task in blocks of bounded size."""
     block, filled = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        ends = np.cumsum(batch["text"].fillna("").str.len()) + filled
-        yield batch.assign(block=block + ends // BLOCK_CHARS)
-        filled = int(ends.iloc[-1]) if len(batch) else filled
+        tokens = [tokens_of(text) for text in batch["text"]]
+        ends = np.cumsum([len(x) for x in tokens], dtype=np.int64) + filled
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [x.tobytes() for x in tokens], "held_out": batch["held_out"], "block": block + ends // BLOCK_TOKENS})
+        filled = int(ends[-1]) if len(ends) else filled
+
+
+def read_tokens(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of stored documents, and the number of each one's."""
+    return np.frombuffer(b"".join(column), dtype=np.int64), np.array([len(x) // 8 for x in column], dtype=np.int64)
 
 
 def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(block, word, n): the distinct words of each block, and how often its training documents hold them."""
     for batch in batches:
         for block, rows in batch.groupby("block"):
-            tokens = [tokens_of(text) for text in rows["text"]]
-            training = np.repeat(~rows["held_out"].to_numpy(dtype=bool), [len(x) for x in tokens])
-            words, at = np.unique(np.concatenate(tokens), return_inverse=True)
+            tokens, lengths = read_tokens(rows["tokens"])
+            training = np.repeat(~rows["held_out"].to_numpy(dtype=bool), lengths)
+            words, at = np.unique(tokens, return_inverse=True)
             yield pd.DataFrame({"block": block, "word": words, "n": np.bincount(at, weights=training).astype(np.int64)})
 
 
@@ -140,62 +150,79 @@ def lay_out(lengths: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def windows(targets: np.ndarray, lengths: np.ndarray, lanes: int, size: int) -> Iterator[tuple]:
-    """Pieces of ``size`` steps: places, document starts, inputs and targets."""
+    """Pieces of ``size`` steps: lanes still in use, and their places, document starts, inputs and targets."""
     places, fresh = lay_out(lengths, lanes)
     said = np.append(targets, FREQUENT)[places]
     # The input is the word before; FREQUENT + 1 stands for the start of a document.
     inputs = np.where(fresh, FREQUENT + 1, np.concatenate([said[:1], said[:-1]]))
     for first in range(0, len(places), size):
-        part = slice(first, first + size)
-        yield places[part], fresh[part], inputs[part], said[part]
+        busy = np.flatnonzero(places[first] >= 0)
+        part = np.ix_(np.arange(first, min(first + size, len(places))), busy)
+        yield busy, places[part], fresh[part], inputs[part], said[part]
+
+
+def pieces(lengths: np.ndarray) -> np.ndarray:
+    """Lengths of documents once long ones are cut into pieces."""
+    return np.array([min(PIECE_TOKENS, length - at) for length in lengths.tolist() for at in range(0, length, PIECE_TOKENS)])
 
 
 def train_shard(weights: dict, targets: np.ndarray, lengths: np.ndarray) -> dict:
     """One pass of truncated backpropagation over the documents, with Adam steps."""
     weights = {name: value.copy() for name, value in weights.items()}
     moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in weights.items()}
-    state, turn = None, 0
-    for places, fresh, inputs, said in windows(targets, lengths, TRAIN_LANES, WINDOW):
-        state = np.zeros((places.shape[1], HIDDEN), dtype=np.float32) if state is None else state
+    lanes = int(np.clip(len(targets) // (WINDOW * STEPS), FEWEST_LANES, MOST_LANES))
+    states_now, turn = np.zeros((lanes, HIDDEN), dtype=np.float32), 0
+    for busy, places, fresh, inputs, said in windows(targets, pieces(lengths), lanes, WINDOW):
+        state = states_now[busy]
         steps, slopes = [], {name: np.zeros_like(value) for name, value in weights.items()}
         for new, given in zip(fresh, inputs, strict=True):
             before = np.where(new[:, None], np.float32(0), state)
             state, *rest = step(weights, before, given)
             steps.append((before, state, *rest))
+        states_now[busy] = state
         used = places >= 0
         states = np.stack([x[1] for x in steps])
         back = np.zeros_like(states)
         back[used] = output_loss(weights, states[used], said[used], slopes)[1]
-        carry = np.zeros_like(state)
+        carry, to_gates, inner = np.zeros_like(state), np.empty((*places.shape, 3 * HIDDEN), dtype=np.float32), np.empty((*places.shape, 3 * HIDDEN), dtype=np.float32)
         for at in range(len(steps) - 1, -1, -1):
             before, _, keep, reset, new, carried = steps[at]
             slope = back[at] + carry
             to_new = slope * (1 - keep) * (1 - new**2)
-            to_keep = slope * (before - new) * keep * (1 - keep)
-            to_reset = to_new * carried * reset * (1 - reset)
-            np.add.at(slopes["input"], inputs[at], np.concatenate([to_keep, to_reset, to_new], axis=1))
-            inner = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
-            slopes["state"] += before.T @ inner
-            carry = np.where(fresh[at][:, None], 0, slope * keep + inner @ weights["state"].T)
+            to_gates[at, :, :HIDDEN] = slope * (before - new) * keep * (1 - keep)
+            to_gates[at, :, HIDDEN : 2 * HIDDEN] = to_new * carried * reset * (1 - reset)
+            to_gates[at, :, 2 * HIDDEN :] = to_new
+            inner[at] = to_gates[at]
+            inner[at, :, 2 * HIDDEN :] *= reset
+            carry = np.where(fresh[at][:, None], np.float32(0), slope * keep + inner[at] @ weights["state"].T)
+        slopes["state"] += np.concatenate([x[0] for x in steps]).T @ inner.reshape(-1, 3 * HIDDEN)
+        # Slopes of one input word are added up next to each other.
+        order = np.argsort(inputs, axis=None, kind="stable")
+        names, first = np.unique(inputs.ravel()[order], return_index=True)
+        slopes["input"][names] = np.add.reduceat(to_gates.reshape(-1, 3 * HIDDEN)[order], first)
         turn += 1
+        share, rate = 1 / max(int(used.sum()), 1), RATE * (1 - 0.99**turn) ** 0.5 / (1 - 0.9**turn)
         for name, slope in slopes.items():
-            slope = np.clip(slope / max(used.sum(), 1), -1, 1)
+            slope *= share
+            np.clip(slope, -1, 1, out=slope)
             mean, square = moments[name]
             mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            weights[name] -= RATE * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-6)
+            slope *= slope
+            square += 0.01 * (slope - square)
+            weights[name] -= rate * mean / (np.sqrt(square) + 1e-7)
     return weights
 
 
 def token_scores(weights: dict, targets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Natural log-probability of every token of whole documents; rare words count as one."""
-    found, state = np.zeros(len(targets)), None
-    for places, fresh, inputs, said in windows(targets, lengths, SCORE_LANES, 4 * WINDOW):
-        state = np.zeros((places.shape[1], HIDDEN), dtype=np.float32) if state is None else state
+    found, carried = np.zeros(len(targets)), np.zeros((SCORE_LANES, HIDDEN), dtype=np.float32)
+    for busy, places, fresh, inputs, said in windows(targets, lengths, SCORE_LANES, 4 * WINDOW):
+        state = carried[busy]
         states = np.empty((*places.shape, HIDDEN), dtype=np.float32)
         for at, (new, given) in enumerate(zip(fresh, inputs, strict=True)):
             state[new] = 0
             state = states[at] = step(weights, state, given)[0]
+        carried[busy] = state
         used = places >= 0
         found[places[used]] = output_loss(weights, states[used], said[used])[0]
     return found
@@ -220,9 +247,10 @@ def improve_shards(shared: Broadcast, words: np.ndarray):
     def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         targets, filled = [], 0
         for batch in batches:
-            for text in batch["text"]:
-                targets.append(frequent_ids(words, tokens_of(text)).astype(np.int16))
-                filled += len(targets[-1])
+            tokens, lengths = read_tokens(batch["tokens"])
+            for document in np.split(frequent_ids(words, tokens).astype(np.int16), np.cumsum(lengths)[:-1]) if len(lengths) else ():
+                targets.append(document)
+                filled += len(document)
                 if filled >= SHARD_TOKENS:
                     yield improved(targets)
                     targets, filled = [], 0
@@ -233,18 +261,15 @@ def improve_shards(shared: Broadcast, words: np.ndarray):
 
 
 def train(docs: DataFrame, words: np.ndarray, counts: np.ndarray, rare: float) -> dict:
-    """Train on every text of ``docs``; the number of shards grows with them, what is collected does not."""
+    """Train on all ``tokens`` of ``docs``; the number of shards grows with them, what is collected does not."""
     spark, weights = docs.sparkSession, new_weights(np.pad(counts, (0, FREQUENT - len(counts))), rare)
-    for _ in range(ROUNDS):
-        improve = improve_shards(spark.sparkContext.broadcast(weights), words)
-        found = docs.select("text").mapInPandas(improve, "size double, weights array<float>").select("size", F.posexplode("weights").alias("at", "weight"))
-        mean = found.groupBy("at").agg((F.sum(F.col("size") * F.col("weight")) / F.sum("size")).alias("mean")).toPandas().sort_values("at")["mean"]
-        if mean.empty:
-            break
-        mean, at = mean.to_numpy(dtype=np.float32), 0
-        for name, value in weights.items():
-            weights[name] = mean[at : at + value.size].reshape(value.shape)
-            at += value.size
+    improve = improve_shards(spark.sparkContext.broadcast(weights), words)
+    found = docs.select("tokens").mapInPandas(improve, "size double, weights array<float>").select("size", F.posexplode("weights").alias("at", "weight"))
+    mean = found.groupBy("at").agg((F.sum(F.col("size") * F.col("weight")) / F.sum("size")).alias("mean")).toPandas().sort_values("at")["mean"]
+    mean, at = mean.to_numpy(dtype=np.float32), 0
+    for name, value in weights.items() if len(mean) else ():
+        weights[name] = mean[at : at + value.size].reshape(value.shape)
+        at += value.size
     return weights
 
 
@@ -258,9 +283,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counted each; a missing ``held_out`` counts as false.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    rows = store(rows.mapInPandas(assign_blocks, "doc_id bigint, text string, held_out boolean, block bigint"), "blocks")
-    used = store(rows.select("block", "text", "held_out").mapInPandas(count_words, "block bigint, word bigint, n bigint"), "words")
+    rows = store(rows.mapInPandas(cut_blocks, "doc_id bigint, tokens binary, held_out boolean, block bigint"), "blocks")
+    used = store(rows.select("block", "tokens", "held_out").mapInPandas(count_words, "block bigint, word bigint, n bigint"), "words")
     counts = store(used.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
@@ -269,11 +295,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(train(rows.where("not held_out"), words, frequent, rare))
 
     def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        tokens = [tokens_of(text) for text in block["text"]]
-        lengths = np.array([len(x) for x in tokens], dtype=np.int64)
+        tokens, lengths = read_tokens(block["tokens"])
         if not len(lengths):
             return pd.DataFrame({"doc_id": [], "held_out": [], "n_tokens": [], "n_known": [], "base_score": [], "score": []})
-        tokens = np.concatenate(tokens)
         known = known.drop_duplicates("word").sort_values("word")
         names, numbers = np.append(known["word"].to_numpy(dtype=np.int64), np.iinfo(np.int64).max), np.append(known["n"].to_numpy(dtype=np.float64), 0)
         at = np.searchsorted(names, tokens)

@@ -54,7 +54,7 @@ def test_every_document_trains_the_network(spark):
     # Each word stands in one document only, so its weights move only if that document is used.
     texts = [f"own{i}" if i < 700 else "" for i in range(4000)]
     words = np.array([lm.tokens_of(text)[0] for text in texts[:700]])
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    docs = spark.createDataFrame([(lm.tokens_of(text).tobytes(),) for text in texts], "tokens binary")
     trained = lm.train(docs, words, np.ones(700), 1.0)
     start = lm.new_weights(np.pad(np.ones(700), (0, lm.FREQUENT - 700)), 1.0)
     assert (np.abs(trained["input"] - start["input"]).max(axis=1)[:700] > 1e-4).all()
