@@ -44,5 +44,28 @@ def test_article_in_several_containers_is_whole(spark):
     assert found == {i: f"Title {i}\nLead\n{('long text ' * 30).strip()}\nRest {i}" for i in range(4)}
 
 
+def test_forms_headers_and_words_in_a_sentence_stay(spark):
+    text = "The article of page {0} is told here at length, in several words."
+    menu = "<header class=top><h2>My site</h2><a href=x>Home</a></header>"
+    layouts = {
+        f"<body><form action=x>{menu}<div class=text><p>{text}</p></div><footer>Imprint</footer></form>": text,
+        f'<body>{menu}<div class=text><h1 class="page-header">Title {{0}}</h1><p>{text}</p></div>': "Title {0}\n" + text,
+        f"<body>{menu}<article><header class='entry-header'><h1>Title {{0}}</h1></header><p>{text}</p><form>Your comment</form></article>": "Title {0}\n" + text,
+        f'<body>{menu}<article><p>The <span class="share">12 percent</span> share fell. {text}</p><span class="share">Tell others</span></article>': "The 12 percent share fell. " + text,
+    }
+    rows = [(10 * i + j, f"http://s{i}.example/{j}", page.format(j), None) for i, page in enumerate(layouts) for j in range(3)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {10 * i + j: text.format(j) for i, text in enumerate(layouts.values()) for j in range(3)}
+
+
+def test_one_long_page_does_not_outvote_its_host(spark):
+    menu = f"<div class=links><a href=x>{'Another page of this site. ' * 12}</a></div>"
+    page = menu + "<div class=story><p>The article of page {} is told here.</p></div><div class=box>Short line</div>"
+    rows = [(i, f"http://s.example/{i}", page.format(i), None) for i in range(5)]
+    rows.append((9, "http://s.example/9", menu + "<div class=story><p>Few words</p></div><div class=box>" + "very long " * 5000 + "</div>", None))
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: f"The article of page {i} is told here." for i in range(5)} | {9: "Few words"}
+
+
 def test_empty_table(spark):
     assert main_text.extract_main_text(spark.createDataFrame([], SCHEMA)).collect() == []
