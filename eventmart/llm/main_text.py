@@ -190,10 +190,11 @@ def cast_votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[tuple[str, str], list[int]] = {}
         for host, html in zip(batch["host"], batch["html"], strict=True):
             sums = Page(html or "").sums()
-            total = sum(plain + links for _, plain, links in sums.values())
+            scores = sum(score for score, *_ in sums.values()) or 1
+            length = sum(plain + links for _, plain, links in sums.values())
             for path, own in sums.items():
                 votes = found.setdefault((host, path), [0, 0, 0])
-                for at, value in enumerate(own):
+                for at, (value, total) in enumerate(zip(own, (scores, length, length), strict=True)):
                     votes[at] += round(VOTE * value / total)
         yield pd.DataFrame([(*key, *own) for key, own in found.items()], columns=["host", "path", "score", "plain", "links"])
 
