@@ -225,6 +225,11 @@ def daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return arrivals.daily_completeness(_staged(spark, folder), _tables(spark, folder).raw_batches())
 
 
+def estimate_recent_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The final event count to expect of recent days, whose events are still arriving."""
+    return arrivals.estimate_recent_days(_staged(spark, folder), _tables(spark, folder).raw_batches())
+
+
 # ---- documented values --------------------------------------------------------
 
 
@@ -350,6 +355,12 @@ def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
     return found.saved(sessions.scratch_path(spark, "reports")).sizes()
 
 
+def activity_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish events and users for every combination of the dashboard's filters; returns the table."""
+    database = "eventmart_" + uuid.uuid4().hex[:12]
+    return warehouse.publish_activity_cube(_staged(spark, folder), database, sessions.scratch_path(spark, "catalog"))
+
+
 def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     """Reload days batch by batch in landing order, then all days with all facts; returns rows per day."""
     t = _tables(spark, folder)
@@ -360,13 +371,22 @@ def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     return day_versions.read_days(spark, path).groupBy("date_key").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def upsert_fact_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge staged batches into a fact table keyed by event id; returns the merged table."""
+def _merged(spark: SparkSession, folder: str) -> str:
     t = _tables(spark, folder)
     fact = model.fact_events(ingest.stage(t.raw_events()), "batch")
     target = sessions.scratch_path(spark, "fact-merged")
     incremental.merge_fact_batches(fact, t.raw_batches(), target)
-    return incremental.read_merged_facts(spark, target)
+    return target
+
+
+def upsert_fact_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge staged batches into a fact table keyed by event id; returns the merged table."""
+    return incremental.read_merged_facts(spark, _merged(spark, folder))
+
+
+def event_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge staged batches, then list every version of each event with the time it was valid."""
+    return incremental.event_history(spark, _merged(spark, folder))
 
 
 def land_raw_batches(spark: SparkSession, folder: str) -> DataFrame:

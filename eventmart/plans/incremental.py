@@ -69,6 +69,34 @@ def read_merged_facts(spark: SparkSession, target: str) -> DataFrame:
     return read_versions(spark, target, snapshot).where("current").select(*FACT_COLUMNS)
 
 
+def event_history(spark: SparkSession, target: str) -> DataFrame:
+    """Every version of each event in the merged table, with the time from and until which it was the current one.
+
+    ``valid_from`` is the landing time that brought the version, ``valid_to``
+    that of the next one, null for the current version.  A copy equal to the
+    version before it starts no new row; of files that landed at the same
+    time, the last by name counts.  The merged table keeps all versions, so
+    each merge extends the history, and one without new files leaves it as it is.
+
+    Only events with several versions, which are few, are put in order.
+    """
+    facts = F.struct(*FACT_COLUMNS)
+    snapshot = current_snapshot(spark, target)
+    if snapshot is None:
+        return spark.createDataFrame([], StructType([*FACT_EVENTS.fields, *(StructField(name, TimestampNTZType()) for name in ("valid_from", "valid_to"))]))
+    versions = read_versions(spark, target, snapshot)
+    contested = versions.where("not current").select("event_id").distinct()
+    single = versions.where("current").join(contested, "event_id", "left_anti").withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
+    in_time = Window.partitionBy("event_id").orderBy("landed_at", "batch")
+    last_of_time = (
+        versions.join(contested, "event_id", "left_semi").withColumn("next", F.lead("landed_at").over(in_time)).where("next is null or next > landed_at")
+    )
+    changes = last_of_time.withColumn("before", F.lag(facts).over(in_time)).where(~F.col("before").eqNullSafe(facts))
+    several = changes.withColumn("valid_to", F.lead("landed_at").over(in_time))
+    columns = [*FACT_COLUMNS, F.col("landed_at").alias("valid_from"), "valid_to"]
+    return single.select(*columns).unionByName(several.select(*columns))
+
+
 def _commit(versions: DataFrame, target: str, snapshot: int, batches: DataFrame, withdrawn: bool) -> None:
     """Write a snapshot, then log it with the batches it took in or took out."""
     versions.write.mode("overwrite").partitionBy("current").parquet(snapshot_path(target, snapshot))
@@ -200,3 +228,24 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY event_id
                       event_type DESC NULLS LAST, content_id DESC NULLS LAST) AS rn FROM f)
 SELECT event_id, user_id, event_type, content_id, event_time, date_key FROM ranked WHERE rn = 1"""
 )
+
+EVENT_HISTORY_SQL = (
+    "WITH "
+    + ingest.STAGED_EVENTS_SQL
+    + """,
+listing AS (SELECT batch, min(landed_at) AS landed_at FROM raw_batches GROUP BY batch),
+f AS (SELECT s.event_id, s.user_id, s.event_type, s.content_id, s.timestamp AS event_time,
+             strftime(s.timestamp, '%Y%m%d') AS date_key, l.landed_at, s.batch
+      FROM staged s JOIN listing l ON s.batch = l.batch),
+versions AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY event_id, landed_at
+             ORDER BY batch DESC, event_time DESC NULLS LAST, user_id DESC NULLS LAST,
+                      event_type DESC NULLS LAST, content_id DESC NULLS LAST) = 1),
+changes AS (SELECT * FROM versions
+            WINDOW t AS (PARTITION BY event_id ORDER BY landed_at)
+            QUALIFY row_number() OVER t = 1
+                 OR lag(user_id) OVER t IS DISTINCT FROM user_id OR lag(event_type) OVER t IS DISTINCT FROM event_type
+                 OR lag(content_id) OVER t IS DISTINCT FROM content_id OR lag(event_time) OVER t IS DISTINCT FROM event_time)
+SELECT event_id, user_id, event_type, content_id, event_time, date_key, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY event_id ORDER BY landed_at) AS valid_to
+FROM changes"""
+)
