@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart import session as sessions
-from eventmart.operators import approx, arrivals, breakdowns, conformed, engagement, ingest, model, reports
+from eventmart.operators import approx, arrivals, breakdowns, conformed, disclosure, engagement, ingest, model, reports
 from eventmart.plans import day_versions, incremental, staging, warehouse
 from eventmart.sources import raw_json, synthetic
 from eventmart.sources.tables import SourceTables
@@ -243,6 +243,11 @@ def dim_users_home(spark: SparkSession, folder: str) -> DataFrame:
     return conformed.dim_users_home(_staged(spark, folder))
 
 
+def publish_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly activity by event type and area, without figures that rest on fewer than 10 users."""
+    return disclosure.publish_activity(_staged(spark, folder), _tables(spark, folder).country_codes())
+
+
 # ---- engagement ---------------------------------------------------------------
 
 
