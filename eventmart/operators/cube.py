@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import chain, combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +21,10 @@ def activity_cube(staged: DataFrame) -> DataFrame:
     of open ones are null, as are null values of set ones.  The row without
     filters is there even without events.  Users are distinct non-null ids.
 
-    Events are first added up per user and values, so that the sixteen-fold
-    expansion works on fewer rows, and users are counted in two steps, which
-    leaves no large group to one task.
+    Events are first added up per user and values, so that the sixteen choices
+    work on fewer rows.  Each choice is added up by itself: a task then holds
+    the groups of one choice, not of all sixteen, and users are counted in two
+    steps, which leaves no large group to one task.
     """
     values = {
         "date": calendar_date(F.col("timestamp")),
@@ -29,11 +33,14 @@ def activity_cube(staged: DataFrame) -> DataFrame:
         "device": F.col("metadata.device"),
     }
     per_user = staged.groupBy(*(value.alias(name) for name, value in values.items()), "user_id").agg(F.count(F.lit(1)).alias("n"))
-    # A row without events brings the total into being on empty input; what else it adds is dropped.
-    none = staged.sparkSession.range(1).select(*(F.lit(None).cast(per_user.schema[name].dataType).alias(name) for name in (*FILTERS, "user_id")), F.lit(0).cast("bigint").alias("n"))
-    names = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in FILTERS))
-    cube = per_user.unionByName(none).cube(*FILTERS).agg(names.alias("filters"), F.sum("n").alias("events"), F.count_distinct("user_id").alias("users"))
-    return cube.where("events > 0 or filters = ''").select("filters", *FILTERS, "events", "users")
+
+    def added_up(chosen: tuple[str, ...]) -> DataFrame:
+        found = per_user.groupBy(*chosen).agg(F.sum("n").alias("events"), F.count_distinct("user_id").alias("users"))
+        columns = [F.col(name) if name in chosen else F.lit(None).cast(per_user.schema[name].dataType).alias(name) for name in FILTERS]
+        return found.select(F.lit(",".join(chosen)).alias("filters"), *columns, F.coalesce("events", F.lit(0)).alias("events"), "users")
+
+    choices = chain.from_iterable(combinations(FILTERS, size) for size in range(len(FILTERS) + 1))
+    return reduce(DataFrame.unionByName, map(added_up, choices))
 
 
 # ---- reference SQL (DuckDB) over the raw tables, used to test the above ----

@@ -43,6 +43,14 @@ def test_history_gives_the_merged_table_of_every_moment(spark, scratch):
     assert all(old[7] == new[6] and old[:6] != new[:6] for old, new in zip(by_time, by_time[1:]))
 
 
+def test_cube_adds_up_each_choice_of_filters_by_itself(spark):
+    """No task holds the groups of all choices at once."""
+    found = cube.activity_cube(staged(spark, [("1", "u", "like", "c", None, ("Web", None), "b")]))
+    assert found.count() == 16
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
+
+
 def test_cube_tells_open_filters_from_null_values_and_has_a_total_without_events(spark):
     rows = [("1", "u", "like", "c", None, ("Web", None), "b"), ("2", "u", "like", "c", None, None, "b"), ("3", None, None, "c", "2026-03-01", None, "b")]
     found = {tuple(row)[:5]: tuple(row)[5:] for row in cube.activity_cube(staged(spark, rows)).collect()}
