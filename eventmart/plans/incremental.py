@@ -78,14 +78,15 @@ def event_history(spark: SparkSession, target: str) -> DataFrame:
     time, the last by name counts.  The merged table keeps all versions, so
     each merge extends the history, and one without new files leaves it as it is.
 
-    Only events with several versions, which are few, are put in order.
+    Only events with several versions, which are few, are put in order; the
+    others pass by their ids without a shuffle.
     """
     facts = F.struct(*FACT_COLUMNS)
     snapshot = current_snapshot(spark, target)
     if snapshot is None:
         return spark.createDataFrame([], StructType([*FACT_EVENTS.fields, *(StructField(name, TimestampNTZType()) for name in ("valid_from", "valid_to"))]))
     versions = read_versions(spark, target, snapshot)
-    contested = versions.where("not current").select("event_id").distinct()
+    contested = broadcast_if_small(versions.where("not current").select("event_id").distinct())
     single = versions.where("current").join(contested, "event_id", "left_anti").withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
     in_time = Window.partitionBy("event_id").orderBy("landed_at", "batch")
     last_of_time = (

@@ -43,6 +43,21 @@ def test_history_gives_the_merged_table_of_every_moment(spark, scratch):
     assert all(old[7] == new[6] and old[:6] != new[:6] for old, new in zip(by_time, by_time[1:]))
 
 
+def test_history_passes_events_with_one_version_without_a_shuffle(spark, scratch):
+    rows = [(f"e{number}", "u", "like", "c", None, None, batch) for batch in "ab" for number in range(3 if batch == "b" else 50)]
+    listing = spark.createDataFrame([("a", dt.datetime(2026, 1, 1), "array"), ("b", dt.datetime(2026, 1, 2), "array")], LISTING)
+    target = os.path.join(scratch, "merged")
+    incremental.merge_fact_batches(model.fact_events(staged(spark, rows), "batch"), listing, target)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = incremental.event_history(spark, target)
+        assert history.count() == 50
+        assert "SortMergeJoin" not in history._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_cube_adds_up_each_choice_of_filters_by_itself(spark):
     """No task holds the groups of all choices at once."""
     found = cube.activity_cube(staged(spark, [("1", "u", "like", "c", None, ("Web", None), "b")]))
