@@ -9,6 +9,11 @@ a new region also adds all of that user's earlier events to the region.  The
 stream therefore keeps one small state table of event counts per (user,
 region, platform, event type), and after every micro-batch the figures are
 recomputed from that table, which is far smaller than the events.
+
+Some figures depend on the order in which files landed: which events came too
+late for their day, and the headline figures after each file.  Streams for
+these work out every file of a micro-batch by itself, in landing order, so
+many waiting files can share a micro-batch without changing a figure.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -168,6 +173,93 @@ def read_windowed_counts(spark, target: str) -> DataFrame:
     )
 
 
+def _in_landing_order(files: DataFrame, listing: DataFrame) -> DataFrame:
+    """``files`` (one row per file, named by ``batch``) with their ``place`` in landing order, from 1."""
+    # One task sorts them: a row per file, not per event.
+    place = F.row_number().over(Window.orderBy("landed_at", "batch"))
+    return files.join(ingest.batch_listing(listing).select("batch", "landed_at"), "batch", "left").withColumn("place", place)
+
+
+FILE_WINDOWS = (
+    "window_start timestamp_ntz, event_type string, events bigint, late_events bigint, latest timestamp_ntz, epoch bigint"
+)
+
+
+def _file_windows_writer(target: str, listing: DataFrame, delay: str):
+    log = _update_writer(target)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = (
+            batch.groupBy("batch", F.col("timestamp").cast("date").cast("timestamp_ntz").alias("window_start"), "event_type")
+            .agg(F.count(F.lit(1)).alias("rows"), F.max("timestamp").alias("latest"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        try:
+            before = None
+            if batch_id > 0:
+                logged = spark.read.schema(FILE_WINDOWS).parquet(target).where(F.col("epoch") < batch_id)
+                before = logged.agg(F.max("latest").cast("string")).first()[0]
+            files = _in_landing_order(counts.groupBy("batch").agg(F.max("latest").alias("file_latest")), listing)
+            earlier = F.max("file_latest").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
+            # greatest() skips nulls: the very first file has no limit.
+            seen = F.greatest(earlier, F.lit(before).cast("timestamp_ntz"))
+            limits = files.select("batch", (seen - F.expr(f"INTERVAL {delay}")).alias("limit"))
+            late = F.coalesce(F.col("window_start") + F.expr("INTERVAL 1 DAY") <= F.col("limit"), F.lit(False))
+            log(
+                counts.join(limits, "batch")
+                .groupBy("window_start", "event_type")
+                .agg(
+                    F.sum(F.when(late, 0).otherwise(F.col("rows"))).alias("events"),
+                    F.sum(F.when(late, F.col("rows")).otherwise(0)).alias("late_events"),
+                    F.max("latest").alias("latest"),
+                ),
+                batch_id,
+            )
+        finally:
+            counts.unpersist()
+
+    return write
+
+
+def start_file_windows_stream(
+    raw_stream: DataFrame, listing: DataFrame, target: str, checkpoint: str, delay: str = WATERMARK_DELAY
+) -> StreamingQuery:
+    """Daily counts per event type whose lateness limit moves on with every landed file.
+
+    An event is late when its day had ended ``delay`` before the latest event
+    time of all files that landed earlier.  ``windowed_daily_counts`` moves
+    its limit once per micro-batch, so its result depends on how many files a
+    micro-batch takes; here it doesn't.  ``listing`` says when each file
+    landed.  Each micro-batch logs, by epoch, what it adds to the counts, the
+    late events it left out and the latest time it saw, from which later ones
+    go on; see ``read_file_windows`` and ``late_events_of_file_windows``.
+    """
+    return (
+        _timed(raw_stream)
+        .select("batch", "timestamp", "event_type")
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_file_windows_writer(target, listing, delay))
+        .start()
+    )
+
+
+def read_file_windows(spark, target: str) -> DataFrame:
+    """Current count per (window, event type) logged by ``start_file_windows_stream``."""
+    return (
+        spark.read.schema(FILE_WINDOWS).parquet(target)
+        .groupBy("window_start", "event_type")
+        .agg(F.sum("events").alias("events"))
+        .where(F.col("events") > 0)
+        .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"), "event_type", "events")
+    )
+
+
+def late_events_of_file_windows(spark, target: str) -> int:
+    """Number of events that ``start_file_windows_stream`` left out as late."""
+    return spark.read.schema(FILE_WINDOWS).parquet(target).agg(F.coalesce(F.sum("late_events"), F.lit(0))).first()[0]
+
+
 def start_timed_rows_stream(raw_stream: DataFrame, target: str, checkpoint: str, once: bool = False) -> StreamingQuery:
     """Log the number of staged rows with a time, late ones included, of each micro-batch by epoch.
 
