@@ -298,6 +298,58 @@ def kpi_summary_from_cube(cube: DataFrame) -> DataFrame:
     )
 
 
+def _leader_order(value, label: str):
+    """Sorts as reports do: largest value first, then by label, nulls last."""
+    return F.struct((-value).alias("m"), F.col(label).isNull().alias("n"), F.col(label).alias("l"))
+
+
+def kpi_summary_by_step(cube: DataFrame) -> DataFrame:
+    """The headline figures as they stood after each step of a cube whose events arrived in steps.
+
+    ``cube`` is an activity cube with a further column ``step``, an integer:
+    the events that this step added.  There is one row for each step that
+    added any.  All counts only grow.  So the largest count at a step is the
+    largest that any label had reached by then, and only labels that change
+    at a step need a row for it.
+    """
+    so_far = Window.orderBy("step")
+    types = (
+        cube.groupBy("event_type", "step")
+        .agg(F.sum("events").alias("added"))
+        .withColumn("count", F.sum("added").over(Window.partitionBy("event_type").orderBy("step")))
+        .groupBy("step")
+        .agg(F.sum("added").alias("added"), F.min(_leader_order(F.col("count"), "event_type")).alias("type"))
+    )
+    users = _cube_users(cube)
+    regions = users.groupBy("region").agg(F.min("step").alias("step")).groupBy("step").agg(F.count(F.lit(1)).alias("regions"))
+    # Each (region, platform) of a user carries all of the user's events: the
+    # earlier ones from the step that first shows it, later ones as they come.
+    shown = (
+        users.groupBy("user_id", "region", "platform")
+        .agg(F.min("step").alias("since"))
+        .groupBy("user_id", "platform", "since")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    platforms = (
+        users.groupBy("user_id", "step")
+        .agg(F.sum("events").alias("events"))
+        .join(shown, "user_id")
+        .groupBy("platform", F.greatest("step", "since").alias("step"))
+        .agg(F.sum(F.col("events") * F.col("rows")).alias("added"))
+        .withColumn("activity", F.sum("added").over(Window.partitionBy("platform").orderBy("step")))
+        .groupBy("step")
+        .agg(F.min(_leader_order(F.col("activity"), "platform")).alias("platform"))
+    )
+    # From here on there is one row per step.
+    return types.join(regions, "step", "left").join(platforms, "step", "left").select(
+        "step",
+        F.sum("added").over(so_far).cast("bigint").alias("total_events"),
+        headline_label(F.min("type").over(so_far)["l"]).alias("top_event"),
+        F.coalesce(F.sum("regions").over(so_far), F.lit(0)).cast("bigint").alias("active_regions"),
+        headline_label(F.min("platform").over(so_far)["l"]).alias("top_platform"),
+    )
+
+
 # ---- reference SQL (DuckDB) over the raw tables, used to test the above ----
 
 _WITH_STAR = (

@@ -260,6 +260,63 @@ def late_events_of_file_windows(spark, target: str) -> int:
     return spark.read.schema(FILE_WINDOWS).parquet(target).agg(F.coalesce(F.sum("late_events"), F.lit(0))).first()[0]
 
 
+FILE_KPIS = (
+    "batch string, place int, total_events bigint, top_event string, active_regions bigint, top_platform string, epoch bigint"
+)
+
+
+def _file_kpis_writer(target: str, listing: DataFrame, counted: str):
+    log_counts, log_figures = _update_writer(counted), _update_writer(target)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keys = ["user_id", *reports.CUBE_KEYS]
+        counts = batch.groupBy("batch", *keys).agg(F.count("event_id").alias("events")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            log_counts(counts.groupBy(*keys).agg(F.sum("events").alias("events")), batch_id)
+            files = _in_landing_order(counts.select("batch").distinct(), listing).select("batch", "place")
+            cube = counts.join(files, "batch").select(*keys, "events", F.col("place").alias("step"))
+            if batch_id > 0:
+                logged = spark.read.schema(f"{', '.join(f'{k} string' for k in keys)}, events bigint, epoch bigint").parquet(counted)
+                earlier = logged.where(F.col("epoch") < batch_id).groupBy(*keys).agg(F.sum("events").alias("events"))
+                cube = cube.unionByName(earlier.withColumn("step", F.lit(0)))
+            figures = reports.kpi_summary_by_step(cube).withColumnRenamed("step", "place")
+            log_figures(files.join(figures, "place"), batch_id)
+        finally:
+            counts.unpersist()
+
+    return write
+
+
+def start_file_kpis_stream(raw_stream: DataFrame, listing: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Log the headline figures as they stand after each landed file, however many files a micro-batch takes.
+
+    ``listing`` says when each file landed.  What the figures rest on, the
+    event counts per user, region, platform and event type, is kept by epoch
+    beside the stream's progress in ``checkpoint``; a micro-batch that is run
+    again replaces its own.  See ``read_file_kpis``.
+    """
+    columns = ["batch", "event_id", "user_id", "metadata.region", F.col("metadata.device").alias("platform"), "event_type"]
+    return (
+        _staged(raw_stream)
+        .select(*columns)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_file_kpis_writer(target, listing, f"{checkpoint.rstrip('/')}/counts"))
+        .start()
+    )
+
+
+def read_file_kpis(spark, target: str) -> DataFrame:
+    """One row: the headline figures after the last file logged by ``start_file_kpis_stream``."""
+    last = F.max_by(F.struct("total_events", "top_event", "active_regions", "top_platform"), F.struct("epoch", "place"))
+    return spark.read.schema(FILE_KPIS).parquet(target).agg(last.alias("v")).select(
+        F.coalesce("v.total_events", F.lit(0)).alias("total_events"),
+        F.coalesce("v.top_event", F.lit("N/A")).alias("top_event"),
+        F.coalesce("v.active_regions", F.lit(0)).alias("active_regions"),
+        F.coalesce("v.top_platform", F.lit("N/A")).alias("top_platform"),
+    )
+
+
 def start_timed_rows_stream(raw_stream: DataFrame, target: str, checkpoint: str, once: bool = False) -> StreamingQuery:
     """Log the number of staged rows with a time, late ones included, of each micro-batch by epoch.
 
