@@ -46,6 +46,16 @@ def test_certain_spans_and_selection(spark):
     assert "4111111111111112" in " ".join(further)
 
 
+def test_learns_from_every_document(spark):
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    plain = spark.range(5000).select("id", F.concat(F.lit("plain words in text "), letters).alias("text"))
+    # One text of many holds an address, and one that is slightly wrong; both are made up for the test.
+    address = F.concat(F.lit("some.one@mail.example or someone@.mail.example "), letters)
+    rare = spark.range(5000, 5200).select("id", address.alias("text")).orderBy(F.desc(F.xxhash64("text"))).limit(1)
+    found = personal_data.find_personal_data(plain.union(rare).withColumnRenamed("id", "doc_id")).where("size(further) > 0").collect()
+    assert [[(x.start, x.end) for x in row.further] for row in found] == [[(25, 46)]]
+
+
 def test_redaction_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "Ask é a.b@c.de or +1 555 010 9999!")], "doc_id int, text string")
     spans = personal_data.find_personal_data(docs)
