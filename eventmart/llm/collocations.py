@@ -37,8 +37,8 @@ END = "\n"
 BLOCK_WORDS = 200_000
 BLOCK = "shard int, lang string, n bigint, words array<string>, hashes binary, codes binary"
 FILTER_BITS = 27
-# Phrases that a task adds up before it hands them on.
-HELD_PHRASES = 1_000_000
+# Bytes of phrases that a task holds and adds up before it hands them on; adding up takes several times as much memory.
+HELD_BYTES = 32 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -144,6 +144,22 @@ def summed_up(tables: list[pa.Table]) -> pa.Table:
     return pa.concat_tables(tables).group_by(names).aggregate([("n", "sum")]).select([*names, "n_sum"]).rename_columns([*names, "n"])
 
 
+def add_up(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """The phrases of all tables with their numbers added up as far as HELD_BYTES allow."""
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        size += table.nbytes
+        if size > HELD_BYTES:
+            held = [summed_up(held)]
+            size = held[0].nbytes
+        if size > HELD_BYTES / 2 and len(held) == 1:
+            yield held[0]
+            held, size = [], 0
+    if held:
+        yield summed_up(held)
+
+
 def count_phrases(blocks: DataFrame, support: dict[int, float], length: int, minimum: int, shorter: np.ndarray | None) -> DataFrame:
     """(lang, phrase, slot, a, length) of all phrases of one length that occur ``minimum`` times or more.
 
@@ -171,23 +187,18 @@ def count_phrases(blocks: DataFrame, support: dict[int, float], length: int, min
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, candidates = unpack(shared_known), unpack(shared_candidates)
-        tables, held = [], 0
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block = Block(batch, row)
-                at = block.places(length, known)
-                at, n = block.count(at[passes(candidates, slots(block.keys(at, length)))], length)
-                langs = pa.array([block.lang]).take(pa.array(np.zeros(len(at), dtype=np.int64)))
-                tables.append(pa.table([langs, block.texts(at, length), pa.array(slots(block.keys(at, length))), pa.array(n)], ["lang", "phrase", "slot", "n"]))
-                held += len(at)
-                if held > HELD_PHRASES:
-                    tables = [summed_up(tables)]
-                    held = len(tables[0])
-                if held > HELD_PHRASES / 2 and len(tables) == 1:
-                    yield from tables[0].to_batches()
-                    tables, held = [], 0
-        if tables:
-            yield from summed_up(tables).to_batches()
+
+        def tables() -> Iterator[pa.Table]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    block = Block(batch, row)
+                    at = block.places(length, known)
+                    at, n = block.count(at[passes(candidates, slots(block.keys(at, length)))], length)
+                    langs = pa.array([block.lang]).take(pa.array(np.zeros(len(at), dtype=np.int64)))
+                    yield pa.table([langs, block.texts(at, length), pa.array(slots(block.keys(at, length))), pa.array(n)], ["lang", "phrase", "slot", "n"])
+
+        for table in add_up(tables()):
+            yield from table.to_batches()
 
     counted = blocks.mapInArrow(count, "lang string, phrase string, slot bigint, n bigint")
     summed = counted.groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("a"))

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,31 @@ def made_up_texts(draw, n):
     return [(draw.choice(["en", "de", None, ""]), "".join(word() + draw.choice([" ", " ", " ", "  ", ". ", "\n", "\x0b", ",,"]) for _ in range(draw.randrange(40)))) for _ in range(n)]
 
 
+def test_held_phrases_are_bounded_by_bytes(monkeypatch):
+    monkeypatch.setattr(collocations, "HELD_BYTES", 1 << 20)
+    tables, passed = [], []
+    for turn in range(40):
+        # Long words: few phrases take much memory.  Half of them come again in every table.
+        phrases = [f"{i if i % 2 else -turn * 50 - i} {'x' * 2000}" for i in range(50)]
+        tables.append(pa.table({"lang": ["en"] * 50, "phrase": phrases, "slot": [1] * 50, "n": [2] * 50}))
+
+    def watched(held, summed_up=collocations.summed_up):
+        passed.append(sum(table.nbytes for table in held))
+        return summed_up(held)
+
+    monkeypatch.setattr(collocations, "summed_up", watched)
+    counts = Counter()
+    for table in collocations.add_up(iter(tables)):
+        for row in table.to_pylist():
+            counts[row["phrase"]] += row["n"]
+    direct = Counter()
+    for table in tables:
+        for row in table.to_pylist():
+            direct[row["phrase"]] += row["n"]
+    assert counts == direct
+    assert len(passed) > 1 and max(passed) < 1.2 * (1 << 20)
+
+
 @pytest.mark.parametrize("batch_rows", [3, 10_000])
 def test_matches_plain_version(spark, batch_rows):
     rows = made_up_texts(random.Random(batch_rows), 400) + [("en", None), ("en", ""), ("xx", " \t"), ("en", "again and again " * 9)]
