@@ -10,76 +10,137 @@ that later occurrences cover are removed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from itertools import repeat
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from eventmart.llm.components import store
+from eventmart.llm.components import limit_batches, store
 
 WINDOW_LINES = 3
 # Blank lines belong to the line after them, and at the end of a text to the last one.
-BLANK = r"\s\p{Z}"
-LINE = rf"[{BLANK}]*+[^{BLANK}][^\n]*+(?:[{BLANK}]++\z)?+|[{BLANK}]++"
+BLANK = r"\s\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LINE = re.compile(rf"[{BLANK}]*+[^\n]++(?:[{BLANK}]++\Z)?+|[{BLANK}]++", re.ASCII)
 # Lines of more words are wrapped, into pieces of at most as many.
 LINE_WORDS = 16
 # Scripts without spaces count by character, as do other characters that 200 more follow without a space.
-DENSE = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
-WORD = rf"\s*+(?:[{DENSE}]|\S(?=\S{{200}})|[^\s{DENSE}]++)(?:\s++\z)?+|\s++"
+DENSE = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+RUN = 200
+WORD = re.compile(rf"\s*+(?:[{DENSE}]|\S(?=\S{{{RUN}}})|[^\s{DENSE}]++)(?:\s++\Z)?+|\s++", re.ASCII)
+DENSE_CHARACTER, PLAIN_WORD = re.compile(f"[{DENSE}]"), re.compile(r"\s*+\S++(?:\s++\Z)?+", re.ASCII)
 # A wrapped line ends where no hash is lower within so many words, or characters of dense text.
 REACH, DENSE_REACH = 3, 9
+SEED = 42
 # Size of the table that tells documents to change from the others; it bounds what is broadcast.
 SLOTS = 1 << 20
-
-
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
-def wrap(line: Column) -> Column:
-    """A long line in pieces, whose ends depend on the words around them only."""
-
-    def pieces(words: Column, hashes: Column, reach: Column, most: Column) -> Column:
-        near = lambda at: F.slice(hashes, at - reach + 1, 2 * reach + 1)
-        lowest = lambda at: (hashes[at] < hashes[at - 1]) & (hashes[at] <= hashes[at + 1]) & (F.array_position(near(at), F.array_min(near(at))) == reach + 1)
-        ends = F.when(F.size(words) > 2 * reach, F.filter(F.sequence(reach, F.size(words) - 1 - reach), lowest)).otherwise(F.expr("cast(array() as array<int>)"))
-        starts = F.concat(F.array(F.lit(0)), F.transform(ends, lambda at: at + 1))
-        spans = F.arrays_zip(starts.alias("start"), F.concat(ends, F.array(F.size(words) - 1)).alias("last"))
-        cut = lambda span: F.transform(
-            F.sequence(span["start"], span["last"], most), lambda at: F.array_join(F.slice(words, at + 1, F.least(most, span["last"] - at + 1)), "")
-        )
-        return F.flatten(F.transform(spans, cut))
-
-    def wrapped(words: Column) -> Column:
-        own = F.transform(words, lambda word: F.xxhash64(F.trim(word)))
-        pairs = lambda own: F.transform(own, lambda x, at: F.xxhash64(x, own[F.greatest(at - 1, F.lit(0))]))
-        dense = F.size(words) * 2 > F.length(line)
-        reach, most = F.when(dense, DENSE_REACH).otherwise(REACH), F.when(dense, 3 * LINE_WORDS).otherwise(LINE_WORDS)
-        return F.when(F.size(words) <= most, F.array(line)).otherwise(
-            bind(bind(own, pairs), lambda hashes: bind(F.struct(reach.alias("reach"), most.alias("most")), lambda x: pieces(words, hashes, x["reach"], x["most"])))
-        )
-
-    return bind(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), wrapped)
+CUT = StructType().add("lines", ArrayType(StringType())).add("windows", ArrayType(LongType()))
+
+
+def words_of(line: str) -> list[str]:
+    """The words of a line, each with the white space before it."""
+    if line.isascii() or not DENSE_CHARACTER.search(line):
+        # Most lines have neither dense text nor long runs, and are cut faster.
+        words = PLAIN_WORD.findall(line)
+        if words and max(map(len, words)) <= RUN:
+            return words
+    return WORD.findall(line)
+
+
+def chain(values: np.ndarray, seeds: np.ndarray | np.uint64) -> np.ndarray:
+    """xxhash64 of 64-bit numbers, each with a seed of its own."""
+    turn = lambda x, by: (x << np.uint64(by)) | (x >> np.uint64(64 - by))
+    one, two, three, four, five = (np.uint64(x) for x in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    found = (seeds + (five + np.uint64(8))) ^ (turn(values * two, 31) * one)
+    found = turn(found, 27) * one + four
+    found = (found ^ (found >> np.uint64(33))) * two
+    found = (found ^ (found >> np.uint64(29))) * three
+    return found ^ (found >> np.uint64(32))
+
+
+def hashes_of(texts: list[str], around: str) -> np.ndarray:
+    """xxhash64 of each text without the characters ``around`` it."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, map(str.strip, texts, repeat(around)), repeat(SEED)), dtype=np.uint64, count=len(texts))
+
+
+def last_words(words: list[str], sizes: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """Which words end a piece, of long lines with ``sizes`` words each; that depends on the words around them only."""
+    each = lambda values: np.repeat(values, sizes)
+    places = np.arange(len(words))
+    at = places - each(np.cumsum(sizes) - sizes)
+    own = hashes_of(words, " ")
+    pairs = chain(own[places - (at > 0)], chain(own, np.uint64(SEED))).view(np.int64)
+    reach, most = each(np.where(dense, DENSE_REACH, REACH)), each(np.where(dense, 3 * LINE_WORDS, LINE_WORDS))
+    after = each(sizes) - 1 - at
+    ends = (at >= reach) & (after >= reach)
+    for step in range(1, (DENSE_REACH if dense.any() else REACH) + 1):
+        lower, far = pairs[step:] < pairs[:-step], reach < step
+        ends[step:] &= lower | far[step:]
+        ends[:-step] &= ~lower | far[:-step]
+    ends |= after == 0
+    starts = np.maximum.accumulate(np.where(np.append(True, ends[:-1]), places, 0))
+    return ends | ((places - starts + 1) % most == 0)
+
+
+def wrap(lines: list[str]) -> list[list[str]]:
+    """Each line in pieces; only long ones have several."""
+    pieces, wrapped, words, sizes, dense = [[line] for line in lines], [], [], [], []
+    for number, line in enumerate(lines):
+        if len(line) > LINE_WORDS:
+            own = words_of(line)
+            thick = len(own) * 2 > len(line)
+            if len(own) > (3 * LINE_WORDS if thick else LINE_WORDS):
+                wrapped.append(number)
+                words += own
+                sizes.append(len(own))
+                dense.append(thick)
+    if wrapped:
+        stops = np.flatnonzero(last_words(words, np.array(sizes), np.array(dense))) + 1
+        cut = ["".join(words[first:after]) for first, after in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)]
+        edges = np.searchsorted(stops, np.cumsum(sizes), side="right").tolist()
+        for number, first, after in zip(wrapped, [0, *edges[:-1]], edges, strict=True):
+            pieces[number] = cut[first:after]
+    return pieces
+
+
+@F.arrow_udf(CUT)
+def cut_text(texts: pa.Array) -> pa.Array:
+    """The lines of each text, and a hash of every window of them."""
+    split = [LINE.findall(text or "") for text in texts.to_pylist()]
+    pieces = wrap([line for lines in split for line in lines])
+    lines = [piece for line in pieces for piece in line]
+    before = np.cumsum([0, *map(len, pieces)])
+    edges = before[np.cumsum([0, *map(len, split)])]
+    hashes = hashes_of(lines, " \t\r\n")
+    windows = hashes[: max(len(lines) - WINDOW_LINES + 1, 0)]
+    for step in range(1, WINDOW_LINES):
+        windows = chain(hashes[step : step + len(windows)], windows)
+    # Windows don't reach from one text into the next.
+    n_lines = np.diff(edges)
+    whole = np.arange(len(lines)) + WINDOW_LINES <= np.repeat(edges[1:], n_lines)
+    n_windows = np.maximum(n_lines - WINDOW_LINES + 1, 0)
+    arrays = (
+        pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(lines, pa.string())),
+        pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n_windows]), pa.int32()), pa.array(windows[whole[: len(windows)]].view(np.int64))),
+    )
+    return pa.StructArray.from_arrays(arrays, ["lines", "windows"], mask=texts.is_null())
 
 
 def wrap_lines(text: Column) -> Column:
     """The lines of a text, with their white space: joined, they give the text back."""
-    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(LINE), F.lit(0)), wrap))
+    return cut_text(text)["lines"]
 
 
-def repeated_windows(lines: DataFrame) -> DataFrame:
-    """(doc_id, text_id, at) of every window of ``lines`` (doc_id, text_id, lines) that occurred before."""
-    hashes = F.expr(
-        f"transform(sequence(0, size(lines) - {WINDOW_LINES}), "
-        f"at -> xxhash64(transform(slice(lines, at + 1, {WINDOW_LINES}), line -> trim(BOTH ' \\t\\r\\n' FROM line))))"
-    )
-    windows = lines.where(F.size("lines") >= WINDOW_LINES).select("doc_id", "text_id", F.posexplode(hashes).alias("at", "window"))
-    shared = windows.groupBy("window").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).where("n > 1")
-    found = windows.join(shared.drop("n"), "window")
+def repeated_windows(rows: DataFrame) -> DataFrame:
+    """(doc_id, text_id, at) of every window of ``rows`` (doc_id, text_id, windows) that occurred before."""
+    windows = rows.select("doc_id", "text_id", F.posexplode("windows").alias("at", "window"))
     # Equal ranks are rows that repeat id and text: one document, not copies of each other.
-    order = F.rank().over(Window.partitionBy("window", "doc_id").orderBy("text_id", "at"))
-    return found.withColumn("order", order).where("not (doc_id <=> first_id) or order > 1").select("doc_id", "text_id", "at")
+    order = F.rank().over(Window.partitionBy("window").orderBy(F.asc_nulls_last("doc_id"), "text_id", "at"))
+    return windows.withColumn("order", order).where("order > 1").select("doc_id", "text_id", "at")
 
 
 def covered_runs(windows: DataFrame) -> DataFrame:
@@ -98,9 +159,11 @@ def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFr
     empty texts; a text may end up empty.  Rows that repeat both id and text
     are one document and get the same text; a null id comes after all others.
     """
+    limit_batches(docs.sparkSession)
     # Wrapping costs most, so it is done once; the lines stand for the text.
-    rows = store(docs.select(F.struct("*").dropFields("text").alias("row"), F.col("doc_id"), F.xxhash64("text").alias("text_id"), wrap_lines(F.col("text")).alias("lines")), "lines")
-    runs = covered_runs(repeated_windows(rows.select("doc_id", "text_id", "lines")))
+    cut = docs.select(F.struct("*").dropFields("text").alias("row"), F.col("doc_id"), F.xxhash64("text").alias("text_id"), cut_text("text").alias("cut"))
+    rows = store(cut, "lines").select("row", "doc_id", "text_id", "cut.lines", "cut.windows")
+    runs = covered_runs(repeated_windows(rows))
     # Only documents that may change meet the runs in a join; a table of bounded size tells them apart.
     slot = F.expr(f"pmod(text_id, {SLOTS})")
     slots = runs.select(slot.alias("slot"), F.lit(True).alias("hit")).distinct()

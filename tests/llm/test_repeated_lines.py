@@ -71,3 +71,13 @@ def test_long_text_and_empty_table(spark):
     docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
     assert len(repeated_lines.remove_repeated_lines(docs).first().text) < len(text) / 1000
     assert repeated_lines.remove_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_windows_of_all_texts_are_shuffled_once(spark, capsys):
+    rows = spark.createDataFrame([(1, 7, [3, 4, 3]), (None, 8, [4])], "doc_id bigint, text_id bigint, windows array<bigint>")
+    found = repeated_lines.repeated_windows(rows)
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted(tuple(row)[1:] for row in found.collect()) == [(7, 2), (8, 0)]
