@@ -74,7 +74,7 @@ def test_long_text_and_empty_table(spark):
 
 
 def test_windows_of_all_texts_are_shuffled_once(spark, capsys):
-    rows = spark.createDataFrame([(1, 7, [3, 4, 3]), (None, 8, [4])], "doc_id bigint, text_id bigint, windows array<bigint>")
+    rows = spark.createDataFrame([(1, 7, list("ababa")), (None, 8, list("bab"))], "doc_id bigint, text_id bigint, lines array<string>")
     found = repeated_lines.repeated_windows(rows)
     capsys.readouterr()
     found.explain()
